@@ -29,22 +29,30 @@ ITEM_REPORT_LINE = "No%d:商品id=%d浏览量=%d"
 ITEM_REPORT_FOOTER = "*" * 17
 
 
-def distinct_views(events: DataFrame, *columns: str) -> DataFrame:
-    """Views, one row per record, projected to ``columns`` (plus ``arrival_seq``)."""
+def distinct_views(events: DataFrame, *columns: str, dedupe: bool = True) -> DataFrame:
+    """Views projected to ``columns``; with ``dedupe``, one row per record (``arrival_seq``).
+
+    Sources without redelivery (parsed files, topic positions) pass ``dedupe=False``.
+    """
+    views = events.where(is_view("behavior"))
+    if not dedupe:
+        return views.select(*columns)
     cols = ["arrival_seq", *[c for c in columns if c != "arrival_seq"]]
-    return one_per_record(events.where(is_view("behavior")).select(*cols))
+    return one_per_record(views.select(*cols))
 
 
-def item_window_counts(events: DataFrame, size=WINDOW_SIZE, slide=WINDOW_SLIDE) -> DataFrame:
+def item_window_counts(events: DataFrame, size=WINDOW_SIZE, slide=WINDOW_SLIDE,
+                       dedupe: bool = True) -> DataFrame:
     """``window_end_ms, item_id, view_count`` for every item viewed in each sliding window."""
-    views = distinct_views(events, "item_id", "ts_s").where(F.col("item_id").isNotNull())
+    views = distinct_views(events, "item_id", "ts_s", dedupe=dedupe).where(
+        F.col("item_id").isNotNull())
     return sliding_counts(views, ["item_id"], "ts_s", size, slide)
 
 
 def hot_items(events: DataFrame, n: int = TOP_N, size=WINDOW_SIZE,
-              slide=WINDOW_SLIDE) -> DataFrame:
+              slide=WINDOW_SLIDE, dedupe: bool = True) -> DataFrame:
     """The ``n`` most viewed items per sliding window, ties to the smaller item id."""
-    counts = item_window_counts(events, size, slide)
+    counts = item_window_counts(events, size, slide, dedupe)
     ranked = top_n(counts, ["window_end_ms"], "view_count", ["item_id"], n)
     return ranked.select("window_end_ms", "item_id", "view_count", "rnk")
 

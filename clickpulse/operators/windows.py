@@ -66,3 +66,36 @@ def tumbling_counts(df: DataFrame, keys: Sequence[str] = (), ts_col: str = "ts_s
     size_s = duration_seconds(size)
     return df.groupBy(tumbling_end_ms(ts_col, size_s).alias("window_end_ms"), *keys).agg(
         F.count(F.lit(1)).alias(count_col))
+
+
+def lost_windows(ts_s: str, cutoff_s: str, size, slide) -> Column:
+    """How many of a row's sliding windows end at or before second ``cutoff_s``.
+
+    A row at second ``t`` lies in the windows ending at ``(p+1)*slide .. (p+k)*slide``
+    (``p`` its pane, ``k = size / slide``); the ones ending at or before the cutoff
+    are the first ones, so the windows a late row can still join are a contiguous
+    tail. A null cutoff loses nothing.
+    """
+    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
+    k = _check(size_s, slide_s)
+    lost = F.least(F.greatest(pane_of(cutoff_s, slide_s) - pane_of(ts_s, slide_s), F.lit(0)),
+                   F.lit(k))
+    return F.when(F.col(cutoff_s).isNull(), F.lit(0)).otherwise(lost).cast("int")
+
+
+def sliding_tail_counts(df: DataFrame, keys: Sequence[str], ts_col: str, lost_col: str,
+                        size, slide, count_col: str = "view_count") -> DataFrame:
+    """Like :func:`sliding_counts`, but each row skips its first ``lost_col`` windows.
+
+    Rows are pre-counted per (pane, *keys, lost), so the fan-out still applies to
+    aggregated counts rather than to rows.
+    """
+    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
+    k = _check(size_s, slide_s)
+    grouped = df.groupBy(pane_of(ts_col, slide_s).alias("pane"), *keys, F.col(lost_col)).agg(
+        F.count(F.lit(1)).alias("n"))
+    fanned = grouped.where(F.col(lost_col) < k).select(
+        F.explode(F.sequence(F.col("pane") + F.col(lost_col) + 1, F.col("pane") + k)).alias("w"),
+        *keys, "n")
+    return fanned.groupBy((F.col("w") * F.lit(slide_s * 1000)).alias("window_end_ms"), *keys).agg(
+        F.sum("n").alias(count_col))

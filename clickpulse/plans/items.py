@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.behavior import is_view
 from clickpulse.operators.dedupe import one_per_record
+from clickpulse.operators.heavy_hitters import DEFAULT_EPSILON, approx_top_n
 from clickpulse.operators.reports import window_reports
 from clickpulse.operators.topn import top_n, top_n_overall
 from clickpulse.operators.windows import sliding_counts
@@ -95,6 +96,14 @@ def top_items_overall(events: DataFrame, n: int = TOP_N) -> DataFrame:
         "item_id", "view_count", "rnk")
 
 
+def approx_hot_items(events: DataFrame, n: int = TOP_N, size=WINDOW_SIZE, slide=WINDOW_SLIDE,
+                     epsilon: float = DEFAULT_EPSILON) -> DataFrame:
+    """Approximate ``n`` most viewed items per sliding window, counts within
+    ``epsilon`` times the window's views, for feeds with very many items."""
+    views = distinct_views(events, "item_id", "ts_s").where(F.col("item_id").isNotNull())
+    return approx_top_n(views, "item_id", "ts_s", size, slide, n, epsilon)
+
+
 def mean_event_time(events: DataFrame) -> DataFrame:
     """Per item, the sum of ``ts_s`` divided by the record count, truncated toward zero.
 
@@ -138,6 +147,10 @@ def top_items_overall_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_items_overall(_events(spark, data_dir))
 
 
+def approx_hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_hot_items(_events(spark, data_dir))
+
+
 def mean_event_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_event_time(_events(spark, data_dir))
 

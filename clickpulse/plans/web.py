@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.time import duration_seconds, pane_of, tumbling_end_ms
+from clickpulse.functions.time import duration_seconds, tumbling_end_ms
+from clickpulse.operators.heavy_hitters import DEFAULT_EPSILON, approx_top_n
 from clickpulse.operators.ordered import prior_max
 from clickpulse.operators.reports import window_reports
 from clickpulse.operators.topn import top_n, top_n_overall
-from clickpulse.operators.windows import panes_to_windows, sliding_counts
+from clickpulse.operators.windows import lost_windows, sliding_counts, sliding_tail_counts
 from clickpulse.sources.tables import read_table
 from clickpulse.sources.weblog import ingest_web_log, web_log_rejects
 
@@ -55,18 +56,25 @@ def hot_urls(lines: DataFrame, n: int = TOP_N, size=URL_WINDOW_SIZE,
     return ranked.select("window_end_ms", "url", "view_count", "rnk")
 
 
+def approx_hot_urls(lines: DataFrame, n: int = TOP_N, size=URL_WINDOW_SIZE,
+                    slide=URL_WINDOW_SLIDE, epsilon: float = DEFAULT_EPSILON) -> DataFrame:
+    """Approximate ``n`` most requested URLs per sliding window, counts within
+    ``epsilon`` times the window's requests."""
+    reqs = requests(lines).select("url", "ts_s")
+    return approx_top_n(reqs, "url", "ts_s", size, slide, n, epsilon)
+
+
 def with_seen_time(lines: DataFrame, num_blocks: int | None = None) -> DataFrame:
     """Parsed requests with ``seen_s``: the latest event second among earlier arrivals."""
     reqs = requests(lines).select("arrival_seq", "received_at", "url", "event_time", "ts_s")
     return prior_max(reqs, "ts_s", ARRIVAL_ORDER, "seen_s", num_blocks)
 
 
-def _lost_windows(size_s: int, slide_s: int):
-    """Windows of a line lost to lateness: those ending at or before ``seen - tolerance``."""
-    k = size_s // slide_s
-    last_lost = pane_of("_cutoff", slide_s) - pane_of("ts_s", slide_s)
-    lost = F.least(F.greatest(last_lost, F.lit(0)), F.lit(k))
-    return F.when(F.col("seen_s").isNull(), F.lit(0)).otherwise(lost).cast("int")
+def _with_lost(lines: DataFrame, size, slide, delay, lateness, num_blocks) -> DataFrame:
+    """Parsed requests with ``seen_s`` and ``lost_windows`` under the lateness rule."""
+    tolerance = duration_seconds(delay) + duration_seconds(lateness)
+    seen = with_seen_time(lines, num_blocks).withColumn("_cutoff", F.col("seen_s") - tolerance)
+    return seen.withColumn("lost_windows", lost_windows("ts_s", "_cutoff", size, slide))
 
 
 def late_url_counts(lines: DataFrame, size=URL_WINDOW_SIZE, slide=URL_WINDOW_SLIDE,
@@ -78,28 +86,15 @@ def late_url_counts(lines: DataFrame, size=URL_WINDOW_SIZE, slide=URL_WINDOW_SLI
     lines are pre-counted per (pane, url, lost windows) and only those counts
     are fanned out.
     """
-    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
-    tolerance = duration_seconds(delay) + duration_seconds(lateness)
-    seen = with_seen_time(lines, num_blocks).withColumn("_cutoff", F.col("seen_s") - tolerance)
-    marked = seen.withColumn("lost", _lost_windows(size_s, slide_s))
-    k = size_s // slide_s
-    grouped = marked.groupBy(pane_of("ts_s", slide_s).alias("pane"), "url", "lost").agg(
-        F.count(F.lit(1)).alias("n"))
-    fanned = grouped.where(F.col("lost") < k).select(
-        F.explode(F.sequence(F.col("pane") + F.col("lost") + 1, F.col("pane") + k)).alias("w"),
-        "url", "n")
-    return fanned.groupBy((F.col("w") * F.lit(slide_s * 1000)).alias("window_end_ms"), "url").agg(
-        F.sum("n").alias("view_count"))
+    marked = _with_lost(lines, size, slide, delay, lateness, num_blocks)
+    return sliding_tail_counts(marked, ["url"], "ts_s", "lost_windows", size, slide)
 
 
 def dropped_late_requests(lines: DataFrame, size=URL_WINDOW_SIZE, slide=URL_WINDOW_SLIDE,
                           delay=DELAY, lateness=LATENESS,
                           num_blocks: int | None = None) -> DataFrame:
     """Lines losing at least one window to lateness, with how many they lose."""
-    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
-    tolerance = duration_seconds(delay) + duration_seconds(lateness)
-    seen = with_seen_time(lines, num_blocks).withColumn("_cutoff", F.col("seen_s") - tolerance)
-    marked = seen.withColumn("lost_windows", _lost_windows(size_s, slide_s))
+    marked = _with_lost(lines, size, slide, delay, lateness, num_blocks)
     return marked.where(F.col("lost_windows") > 0).select(
         "arrival_seq", "url", "event_time",
         F.timestamp_seconds("seen_s").alias("seen_time"), "lost_windows")
@@ -178,6 +173,10 @@ def dropped_late_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dropped_late_requests(_lines(spark, data_dir))
 
 
+def approx_hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_hot_urls(_lines(spark, data_dir))
+
+
 def top_urls_overall_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_urls_overall(_lines(spark, data_dir))
 

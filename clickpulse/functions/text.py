@@ -20,14 +20,19 @@ def trim_edges(col: Column | str) -> Column:
     return F.trim(F.col(col) if isinstance(col, str) else col, F.lit(EDGE_CHARACTERS))
 
 
-def split_fields(col: Column | str, separator: str) -> Column:
+def split_fields(col: Column | str, separator: str, needed: int | None = None) -> Column:
     """Split at every ``separator`` and drop trailing empty pieces.
 
     Removing the trailing run of separators first and then splitting without a
     limit gives the same pieces as a split that discards trailing empty strings.
+    With ``needed``, only the first ``needed`` pieces are split off (the rest stays
+    in one last piece), which keeps long lines cheap when later fields are unused;
+    the first ``needed`` pieces, and whether there are at least that many, do not
+    change.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.split(F.rtrim(c, F.lit(separator)), re.escape(separator), -1)
+    limit = -1 if needed is None else needed + 1
+    return F.split(F.rtrim(c, F.lit(separator)), re.escape(separator), limit)
 
 
 def parse_long(piece: Column) -> Column:
@@ -43,3 +48,14 @@ def parse_int(piece: Column) -> Column:
 def plain_decimal(col: Column) -> Column:
     """Integer as plain decimal text, a leading '-' only when negative."""
     return col.cast("string")
+
+
+def materialized(col: Column) -> Column:
+    """``col`` produced by a generator (``explode`` of a one-element array).
+
+    The optimizer inlines a projected expression into every filter and
+    projection above it; an expensive value such as the split of a long line
+    would then be recomputed for each reference. Filters on a generator's output
+    stay above the generator, so the value is computed once per row.
+    """
+    return F.explode(F.array(col))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.functions.text import parse_int, parse_long, split_fields, trim_edges
+from clickpulse.functions.text import materialized, parse_int, parse_long, split_fields, trim_edges
 from clickpulse.sources.validation import keep_good
 
 # Largest |seconds| whose microsecond timestamp fits in 64 bits.
@@ -33,24 +33,30 @@ def event_time(ts_s: Column) -> Column:
 
 
 def parse_behavior_text(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus the five typed fields and ``reason`` (null when good)."""
-    pieces = split_fields(F.coalesce(text, F.lit("")), ",")
+    """``keep`` columns plus the five typed fields and ``reason`` (null when good).
+
+    The split and the typed record are each computed once per row (see
+    :func:`materialized`), however many filters and columns use them.
+    """
+    split = df.select(*keep, materialized(
+        split_fields(F.coalesce(text, F.lit("")), ",", needed=5)).alias("_pieces"))
+    pieces = F.col("_pieces")
     piece = [trim_edges(F.get(pieces, i)) for i in range(5)]
-    parsed = df.select(
-        *keep,
-        F.size(pieces).alias("_n"),
+    record = F.struct(
+        F.size(pieces).alias("n"),
         parse_long(piece[0]).alias("user_id"),
         parse_long(piece[1]).alias("item_id"),
         parse_int(piece[2]).alias("category_id"),
         piece[3].alias("behavior"),
         parse_long(piece[4]).alias("ts_s"),
     )
-    reason = (F.when(F.col("_n") < 5, F.lit(REASON_SHORT))
-              .when(F.col("user_id").isNull(), F.lit(REASON_USER))
-              .when(F.col("item_id").isNull(), F.lit(REASON_ITEM))
-              .when(F.col("category_id").isNull(), F.lit(REASON_CATEGORY))
-              .when(F.col("ts_s").isNull(), F.lit(REASON_TS)))
-    return parsed.withColumn("reason", reason).drop("_n")
+    parsed = split.select(*keep, materialized(record).alias("_r"))
+    reason = (F.when(F.col("_r.n") < 5, F.lit(REASON_SHORT))
+              .when(F.col("_r.user_id").isNull(), F.lit(REASON_USER))
+              .when(F.col("_r.item_id").isNull(), F.lit(REASON_ITEM))
+              .when(F.col("_r.category_id").isNull(), F.lit(REASON_CATEGORY))
+              .when(F.col("_r.ts_s").isNull(), F.lit(REASON_TS)))
+    return parsed.select(*keep, *[f"_r.{c}" for c in EVENT_COLUMNS], reason.alias("reason"))
 
 
 def parse_behavior_lines(lines: DataFrame) -> DataFrame:
@@ -76,6 +82,6 @@ def behavior_line_rejects(lines: DataFrame) -> DataFrame:
 
 def behavior_field_only(lines: DataFrame) -> DataFrame:
     """The fourth field of lines with at least four fields, trimmed; numbers unchecked."""
-    pieces = split_fields(F.coalesce(F.col("value"), F.lit("")), ",")
+    pieces = split_fields(F.coalesce(F.col("value"), F.lit("")), ",", needed=4)
     return lines.where(F.size(pieces) >= 4).select(
         trim_edges(F.get(pieces, 3)).alias("behavior"))

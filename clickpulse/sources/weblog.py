@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.functions.text import split_fields, trim_edges
+from clickpulse.functions.text import materialized, split_fields, trim_edges
 from clickpulse.sources.validation import keep_good
 
 # dd/MM/yyyy:HH:mm:ss or dd/MM/yy:HH:mm:ss, every field two digits (four for a long year).
@@ -27,35 +27,45 @@ REQUEST_COLUMNS = ["arrival_seq", "received_at", "ip", "event_time", "method", "
 
 
 def log_time(text) -> "F.Column":
-    """Parse the log's clock time as UTC; null unless it is a real date and time."""
-    def part(i: int):
-        return F.regexp_extract(text, LOG_TIME, i)
+    """Parse the log's clock time as UTC; null unless it is a real date and time.
 
-    matched = text.rlike(LOG_TIME)
-    year_text = part(3)
-    year = F.when(F.length(year_text) == 2, F.lit(2000) + year_text.cast("int")).otherwise(
-        year_text.cast("int"))
-    hour, minute, second = part(4).cast("int"), part(5).cast("int"), part(6).cast("int")
-    stamp = F.try_make_timestamp(year, part(2).cast("int"), part(1).cast("int"),
-                                 hour, minute, second, F.lit("UTC"))
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(matched & in_range, stamp)
+    One pattern check validates the layout; the fields then sit at fixed
+    positions (the year is four or two digits, the clock is the last eight).
+    """
+    def number(start: int, length: int):
+        return F.substring(text, start, length).cast("int")
+
+    long_year = F.length(text) == 19
+    year = F.when(long_year, number(7, 4)).otherwise(F.lit(2000) + number(7, 2))
+    hour, minute, second = number(-8, 2), number(-5, 2), number(-2, 2)
+    stamp = F.try_make_timestamp(year, number(4, 2), number(1, 2), hour, minute, second,
+                                 F.lit("UTC"))
+    valid = text.rlike(LOG_TIME) & (hour <= 23) & (minute <= 59) & (second <= 59)
+    return F.when(valid, stamp)
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
-    """All lines with their parsed fields and ``reason`` (null for a good line)."""
-    pieces = split_fields(F.coalesce(F.col("value"), F.lit("")), " ")
-    parsed = lines.select(
-        "arrival_seq", "received_at", "value",
-        F.size(pieces).alias("_n"),
+    """All lines with their parsed fields and ``reason`` (null for a good line).
+
+    The split of the line and then the parsed record are each computed once per
+    row (see :func:`materialized`), however many filters and columns use them.
+    """
+    split = lines.select("arrival_seq", "received_at", "value", materialized(
+        split_fields(F.coalesce(F.col("value"), F.lit("")), " ", needed=7)).alias("_pieces"))
+    pieces = F.col("_pieces")
+    time_text = trim_edges(F.get(pieces, 3))
+    record = F.struct(
+        F.size(pieces).alias("n"),
         trim_edges(F.get(pieces, 0)).alias("ip"),
-        trim_edges(F.get(pieces, 3)).alias("_time"),
+        log_time(time_text).alias("event_time"),
         trim_edges(F.get(pieces, 5)).alias("method"),
         trim_edges(F.get(pieces, 6)).alias("url"),
-    ).withColumn("event_time", log_time(F.col("_time")))
-    reason = (F.when(F.col("_n") < 7, F.lit(REASON_SHORT))
-              .when(F.col("event_time").isNull(), F.lit(REASON_TIME)))
-    return parsed.withColumn("reason", reason).drop("_n", "_time")
+    )
+    parsed = split.select("arrival_seq", "received_at", "value", materialized(record).alias("_r"))
+    reason = (F.when(F.col("_r.n") < 7, F.lit(REASON_SHORT))
+              .when(F.col("_r.event_time").isNull(), F.lit(REASON_TIME)))
+    return parsed.select("arrival_seq", "received_at", "value", "_r.ip", "_r.event_time",
+                         "_r.method", "_r.url", reason.alias("reason"))
 
 
 def ingest_web_log(lines: DataFrame, on_error: str = "fail") -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
+import tempfile
 from collections import Counter
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -46,7 +48,25 @@ def assert_same_rows(got: list[tuple], expected: list[tuple]):
 
 
 def assert_matches_sql(df, con, sql: str):
-    """The DataFrame has the SQL's column names and exactly its rows (as a multiset)."""
-    names, expected = duck_rows(con, sql, df.columns)
+    """The DataFrame has the SQL's column names and exactly its rows (as a multiset).
+
+    The Spark result is written to a scratch Parquet folder and compared inside
+    DuckDB with ``EXCEPT ALL`` in both directions, cast to the SQL's column types.
+    """
+    con.execute(f"CREATE OR REPLACE TEMP VIEW expected AS {sql}")
+    described = con.execute("DESCRIBE expected").fetchall()
+    names, types = [r[0] for r in described], [r[1] for r in described]
     assert names == df.columns, f"columns {df.columns} != {names}"
-    assert_same_rows(spark_rows(df), expected)
+    path = os.path.join(tempfile.mkdtemp(prefix="clickpulse-result-"), "result")
+    df.write.parquet(path)
+    casts = ", ".join(f'CAST("{n}" AS {t}) AS "{n}"' for n, t in zip(names, types))
+    con.execute(f"CREATE OR REPLACE TEMP VIEW got AS SELECT {casts} "
+                f"FROM read_parquet('{path}/*.parquet')")
+    missing = con.execute("SELECT * FROM (SELECT * FROM expected EXCEPT ALL "
+                          "SELECT * FROM got) LIMIT 5").fetchall()
+    extra = con.execute("SELECT * FROM (SELECT * FROM got EXCEPT ALL "
+                        "SELECT * FROM expected) LIMIT 5").fetchall()
+    counts = con.execute("SELECT (SELECT count(*) FROM expected), (SELECT count(*) FROM got)"
+                         ).fetchone()
+    assert not missing and not extra, (
+        f"{counts[1]} rows vs {counts[0]} expected; missing {missing}; extra {extra}")

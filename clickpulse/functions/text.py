@@ -45,10 +45,6 @@ def parse_int(piece: Column) -> Column:
     return F.when(piece.rlike(INTEGER_TEXT), piece.try_cast("int"))
 
 
-def plain_decimal(col: Column) -> Column:
-    """Integer as plain decimal text, a leading '-' only when negative."""
-    return col.cast("string")
-
 
 def materialized(col: Column) -> Column:
     """``col`` produced by a generator (``explode`` of a one-element array).

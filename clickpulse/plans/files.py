@@ -109,7 +109,7 @@ def publish_behavior_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_lines(_lines(spark, data_dir)).select("file_name", "line_no", "value")
 
 
-# Reference SQL (DuckDB) for the landed-file jobs; the tables are views of the same names.
+# Expected-result SQL (DuckDB) for the landed-file jobs; the tables are views of the same names.
 TRIM_SQL = r"'^[\x00-\x20]+|[\x00-\x20]+$'"
 INTEGER_SQL = r"'^[+-]?[0-9]+$'"
 

@@ -155,7 +155,7 @@ def mean_event_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_event_time(_events(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the item rankings; the tables are views of the same names.
+# Expected-result SQL (DuckDB) for the item rankings; the tables are views of the same names.
 VIEWS_SQL = r"""
   SELECT DISTINCT arrival_seq, user_id, item_id, category_id, ts_s
   FROM user_behavior

@@ -44,7 +44,7 @@ def late_view_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_view_rows(read_table(spark, data_dir, "user_behavior"))
 
 
-# Reference SQL (DuckDB); the tables are views of the same names.
+# Expected-result SQL (DuckDB); the tables are views of the same names.
 LATE_VIEW_ROWS_SQL = r"""
 WITH records AS (SELECT DISTINCT * FROM user_behavior),
 seen AS (

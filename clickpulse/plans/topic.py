@@ -54,7 +54,7 @@ def topic_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_events(read_table(spark, data_dir, "user_behavior"))
 
 
-# Reference SQL (DuckDB); the tables are views of the same names.
+# Expected-result SQL (DuckDB); the tables are views of the same names.
 TOPIC_ENCODE_SQL = """
 SELECT DISTINCT arrival_seq,
        concat_ws(',', coalesce(CAST(user_id AS VARCHAR), ''), coalesce(CAST(item_id AS VARCHAR), ''),

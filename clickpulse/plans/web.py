@@ -189,7 +189,7 @@ def approx_hourly_unique_ips_job(spark: SparkSession, data_dir: str) -> DataFram
     return approx_hourly_unique_ips(_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the access-log jobs; the tables are views of the same names.
+# Expected-result SQL (DuckDB) for the access-log jobs; the tables are views of the same names.
 TRIM_SQL = r"'^[\x00-\x20]+|[\x00-\x20]+$'"
 
 PARSED_LOG_SQL = f"""

@@ -139,7 +139,7 @@ def test_bitmap_offset_vectors(spark):
 
 
 def test_bitmap_matches_wrapping_hash(spark):
-    def reference(text: str) -> int:
+    def wrapping_hash(text: str) -> int:
         h = 0
         units = text.encode("utf-16-be")
         for i in range(0, len(units), 2):
@@ -150,4 +150,4 @@ def test_bitmap_matches_wrapping_hash(spark):
     values += ["héllo wörld", "𝔘nicode", "x" * 300]
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r.o for r in df.select(bitmap_offset(F.col("s")).alias("o")).collect()]
-    assert got == [reference(v) for v in values]
+    assert got == [wrapping_hash(v) for v in values]

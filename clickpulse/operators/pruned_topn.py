@@ -1,0 +1,70 @@
+"""Exact top-N per sliding window with threshold pruning.
+
+Fanning every (pane, key) count out to all windows of the pane costs
+``windows per pane`` rows per pair, yet only the top N keys of each window are
+kept. Most pairs can be ruled out first, exactly:
+
+1. Count a few candidate keys (the ``candidates`` largest overall) in every
+   window. The N-th largest candidate count of a window, ``L(w)``, is at most
+   the window's true N-th largest count (0 if fewer than N candidates occur).
+2. For each pane ``p``, ``minL(p)`` is the smallest ``L`` over the windows that
+   contain ``p``.
+3. For each (pane, key), ``reach`` is the key's count over the panes within one
+   window length on either side: no window containing ``p`` can give the key
+   more than that.
+4. A pair with ``reach < minL(p)`` cannot be in the top N of any window that
+   contains ``p`` (ties included, as ``>=`` is kept), so it is dropped before
+   the fan-out. Every key that does reach a window's top N keeps all of its
+   panes in that window, so its count there stays exact.
+
+The extra tables are per pane or per (pane, key) after pre-aggregation; their
+size follows the time span and the key count, not the number of rows, and a
+hot key occupies one row per pane.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from clickpulse.functions.time import duration_seconds
+from clickpulse.operators.topn import top_n, top_n_overall
+from clickpulse.operators.windows import panes_to_windows
+
+DEFAULT_CANDIDATES = 20
+
+
+def pruned_top_n(panes: DataFrame, key: str, size, slide, n: int = 5,
+                 count_col: str = "view_count",
+                 candidates: int = DEFAULT_CANDIDATES) -> DataFrame:
+    """Exact top ``n`` keys per sliding window from pane counts ``pane, <key>, n``.
+
+    Returns ``window_end_ms, <key>, <count_col>, rnk`` exactly as ranking all
+    window counts would.
+    """
+    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
+    k = size_s // slide_s
+    slide_ms = slide_s * 1000
+
+    totals = panes.groupBy(key).agg(F.sum("n").alias("total"))
+    chosen = top_n_overall(totals, "total", [key], candidates).select(key)
+    candidate_panes = panes.join(F.broadcast(chosen), key, "left_semi")
+    candidate_windows = panes_to_windows(candidate_panes, [key], size, slide, "c")
+    nth = top_n(candidate_windows, ["window_end_ms"], "c", [key], n).where(
+        F.col("rnk") == n).select((F.col("window_end_ms") / slide_ms).cast("bigint").alias("w"),
+                                  F.col("c").alias("floor"))
+
+    pane_ids = panes.select("pane").distinct()
+    covering = pane_ids.select("pane", F.explode(
+        F.sequence(F.col("pane") + 1, F.col("pane") + k)).alias("w"))
+    min_floor = covering.join(nth, "w", "left").groupBy("pane").agg(
+        F.min(F.coalesce("floor", F.lit(0))).alias("min_floor"))
+
+    around = Window.partitionBy(key).orderBy("pane").rangeBetween(-(k - 1), k - 1)
+    reach = panes.withColumn("reach", F.sum("n").over(around))
+    kept = reach.join(min_floor, "pane").where(F.col("reach") >= F.col("min_floor")).select(
+        "pane", key, "n")
+
+    windows = panes_to_windows(kept, [key], size, slide, count_col)
+    return top_n(windows, ["window_end_ms"], count_col, [key], n).select(
+        "window_end_ms", key, count_col, "rnk")

@@ -16,7 +16,13 @@ from clickpulse.operators.heavy_hitters import DEFAULT_EPSILON, approx_top_n
 from clickpulse.operators.ordered import prior_max
 from clickpulse.operators.reports import window_reports
 from clickpulse.operators.topn import top_n, top_n_overall
-from clickpulse.operators.windows import lost_windows, sliding_counts, sliding_tail_counts
+from clickpulse.operators.pruned_topn import pruned_top_n
+from clickpulse.operators.windows import (
+    lost_windows,
+    pane_counts,
+    sliding_counts,
+    sliding_tail_counts,
+)
 from clickpulse.sources.tables import read_table
 from clickpulse.sources.weblog import ingest_web_log, web_log_rejects
 
@@ -50,10 +56,13 @@ def url_window_counts(lines: DataFrame, size=URL_WINDOW_SIZE, slide=URL_WINDOW_S
 
 def hot_urls(lines: DataFrame, n: int = TOP_N, size=URL_WINDOW_SIZE,
              slide=URL_WINDOW_SLIDE) -> DataFrame:
-    """The ``n`` most requested URLs per sliding window, ties to the smaller URL."""
-    ranked = top_n(url_window_counts(lines, size, slide), ["window_end_ms"], "view_count",
-                   ["url"], n)
-    return ranked.select("window_end_ms", "url", "view_count", "rnk")
+    """The ``n`` most requested URLs per sliding window, ties to the smaller URL.
+
+    Pane counts that cannot reach any window's top ``n`` are pruned exactly
+    before the 120-fold fan-out (see :mod:`clickpulse.operators.pruned_topn`).
+    """
+    panes = pane_counts(requests(lines).select("url", "ts_s"), ["url"], "ts_s", slide)
+    return pruned_top_n(panes, "url", size, slide, n)
 
 
 def approx_hot_urls(lines: DataFrame, n: int = TOP_N, size=URL_WINDOW_SIZE,

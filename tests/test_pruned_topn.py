@@ -1,0 +1,40 @@
+"""Threshold-pruned top-N equals ranking every window count, on data built to
+stress it: a hot key, heavy ties, sparse and empty stretches, few candidates."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+
+from clickpulse.operators.pruned_topn import pruned_top_n
+from clickpulse.operators.topn import top_n
+from clickpulse.operators.windows import pane_counts, sliding_counts
+
+
+def rows_for(seed: int) -> list[tuple[int, int]]:
+    rng = random.Random(seed)
+    rows = []
+    for _ in range(3000):
+        t = 1_700_000_000 + rng.choice([rng.randrange(0, 600), rng.randrange(3000, 9000)])
+        roll = rng.random()
+        if roll < 0.3:
+            key = 7                                   # hot key
+        elif roll < 0.6:
+            key = rng.randrange(1, 12)                # a few popular keys, many ties
+        else:
+            key = rng.randrange(100, 2000)            # long tail
+        rows.append((key, t))
+    rows += [(5, 1_700_020_000), (6, 1_700_020_001)]  # an isolated stretch
+    return rows
+
+
+@pytest.mark.parametrize("seed,candidates,n", [(1, 20, 5), (2, 1, 5), (3, 3, 2), (4, 50, 1)])
+def test_pruned_equals_full_ranking(spark, seed, candidates, n):
+    df = spark.createDataFrame(rows_for(seed), "k long, ts_s long")
+    size, slide = "5 minutes", "10 seconds"
+    full = top_n(sliding_counts(df, ["k"], "ts_s", size, slide), ["window_end_ms"],
+                 "view_count", ["k"], n).select("window_end_ms", "k", "view_count", "rnk")
+    pruned = pruned_top_n(pane_counts(df, ["k"], "ts_s", slide), "k", size, slide, n,
+                          candidates=candidates)
+    assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, full.collect()))

@@ -42,6 +42,9 @@ def pruned_top_n(panes: DataFrame, key: str, size, slide, n: int = 5,
     Returns ``window_end_ms, <key>, <count_col>, rnk`` exactly as ranking all
     window counts would.
     """
+    def fan_out(df: DataFrame, out: str) -> DataFrame:
+        return panes_to_windows(df, [key], size, slide, out)
+
     size_s, slide_s = duration_seconds(size), duration_seconds(slide)
     k = size_s // slide_s
     slide_ms = slide_s * 1000
@@ -49,7 +52,7 @@ def pruned_top_n(panes: DataFrame, key: str, size, slide, n: int = 5,
     totals = panes.groupBy(key).agg(F.sum("n").alias("total"))
     chosen = top_n_overall(totals, "total", [key], candidates).select(key)
     candidate_panes = panes.join(F.broadcast(chosen), key, "left_semi")
-    candidate_windows = panes_to_windows(candidate_panes, [key], size, slide, "c")
+    candidate_windows = fan_out(candidate_panes, "c")
     nth = top_n(candidate_windows, ["window_end_ms"], "c", [key], n).where(
         F.col("rnk") == n).select((F.col("window_end_ms") / slide_ms).cast("bigint").alias("w"),
                                   F.col("c").alias("floor"))
@@ -65,6 +68,6 @@ def pruned_top_n(panes: DataFrame, key: str, size, slide, n: int = 5,
     kept = reach.join(min_floor, "pane").where(F.col("reach") >= F.col("min_floor")).select(
         "pane", key, "n")
 
-    windows = panes_to_windows(kept, [key], size, slide, count_col)
+    windows = fan_out(kept, count_col)
     return top_n(windows, ["window_end_ms"], count_col, [key], n).select(
         "window_end_ms", key, count_col, "rnk")

@@ -83,19 +83,33 @@ def lost_windows(ts_s: str, cutoff_s: str, size, slide) -> Column:
     return F.when(F.col(cutoff_s).isNull(), F.lit(0)).otherwise(lost).cast("int")
 
 
-def sliding_tail_counts(df: DataFrame, keys: Sequence[str], ts_col: str, lost_col: str,
-                        size, slide, count_col: str = "view_count") -> DataFrame:
-    """Like :func:`sliding_counts`, but each row skips its first ``lost_col`` windows.
-
-    Rows are pre-counted per (pane, *keys, lost), so the fan-out still applies to
-    aggregated counts rather than to rows.
-    """
+def tail_panes_to_windows(grouped: DataFrame, keys: Sequence[str], lost_col: str, size, slide,
+                          count_col: str = "view_count") -> DataFrame:
+    """Like :func:`panes_to_windows` for counts ``pane, *keys, <lost_col>, n`` whose
+    first ``lost_col`` windows are skipped."""
     size_s, slide_s = duration_seconds(size), duration_seconds(slide)
     k = _check(size_s, slide_s)
-    grouped = df.groupBy(pane_of(ts_col, slide_s).alias("pane"), *keys, F.col(lost_col)).agg(
-        F.count(F.lit(1)).alias("n"))
     fanned = grouped.where(F.col(lost_col) < k).select(
         F.explode(F.sequence(F.col("pane") + F.col(lost_col) + 1, F.col("pane") + k)).alias("w"),
         *keys, "n")
     return fanned.groupBy((F.col("w") * F.lit(slide_s * 1000)).alias("window_end_ms"), *keys).agg(
         F.sum("n").alias(count_col))
+
+
+def tail_pane_counts(df: DataFrame, keys: Sequence[str], ts_col: str, lost_col: str,
+                     slide) -> DataFrame:
+    """Rows per (pane, *keys, lost windows): columns ``pane, *keys, <lost_col>, n``."""
+    slide_s = duration_seconds(slide)
+    return df.groupBy(pane_of(ts_col, slide_s).alias("pane"), *keys, F.col(lost_col)).agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def sliding_tail_counts(df: DataFrame, keys: Sequence[str], ts_col: str, lost_col: str,
+                        size, slide, count_col: str = "view_count") -> DataFrame:
+    """Like :func:`sliding_counts`, but each row skips its first ``lost_col`` windows.
+
+    Rows are pre-counted per (pane, *keys, lost), so the fan-out still applies to
+    aggregated counts rather than to rows.
+    """
+    grouped = tail_pane_counts(df, keys, ts_col, lost_col, slide)
+    return tail_panes_to_windows(grouped, keys, lost_col, size, slide, count_col)

@@ -19,21 +19,32 @@ def check_heavy_hitters(exact: pd.DataFrame, approx: pd.DataFrame, key: str, n:
                         epsilon: float):
     """Every window: listed keys near the top, clear winners listed, counts within bounds."""
     assert set(approx.window_end_ms) == set(exact.window_end_ms)
-    for end, group in exact.groupby("window_end_ms"):
-        counts = dict(zip(group[key], group.view_count))
-        volume = sum(counts.values())
-        ordered = sorted(counts.values(), reverse=True)
-        c_n = ordered[n - 1] if len(ordered) >= n else 0
-        got = approx[approx.window_end_ms == end].sort_values("rnk")
-        assert list(got.rnk) == list(range(1, min(n, len(counts)) + 1))
-        slack = epsilon * volume
-        for k, v in zip(got[key], got.view_count):
-            assert counts[k] >= c_n - slack
-            assert abs(v - counts[k]) <= slack
-        listed = set(got[key])
-        assert all(k in listed for k, c in counts.items() if c > c_n + slack)
-        estimates = list(got.view_count)
-        assert estimates == sorted(estimates, reverse=True)
+    exact = exact.rename(columns={"view_count": "c"})
+    ranked = exact.sort_values(["window_end_ms", "c"], ascending=[True, False])
+    position = ranked.groupby("window_end_ms").cumcount() + 1
+    per_window = exact.groupby("window_end_ms").agg(volume=("c", "sum"), keys=("c", "size"))
+    per_window["c_n"] = ranked[position == n].set_index("window_end_ms")["c"]
+    per_window["c_n"] = per_window["c_n"].fillna(0)
+    per_window["slack"] = epsilon * per_window["volume"]
+
+    got = approx.merge(exact, on=["window_end_ms", key], how="left").merge(
+        per_window, left_on="window_end_ms", right_index=True)
+    assert got["c"].notna().all(), "a listed key never occurs in its window"
+    assert (got["c"] >= got["c_n"] - got["slack"]).all()
+    assert ((got["view_count"] - got["c"]).abs() <= got["slack"]).all()
+
+    sizes = approx.groupby("window_end_ms").size()
+    expected_sizes = per_window["keys"].clip(upper=n)
+    assert (sizes.sort_index() == expected_sizes.sort_index()).all()
+    ordered = approx.sort_values(["window_end_ms", "rnk"])
+    assert (ordered.groupby("window_end_ms").cumcount() + 1 == ordered["rnk"]).all()
+    assert (ordered.groupby("window_end_ms")["view_count"].diff().fillna(0) <= 0).all()
+
+    winners = exact.merge(per_window, left_on="window_end_ms", right_index=True)
+    winners = winners[winners["c"] > winners["c_n"] + winners["slack"]]
+    listed = winners.merge(approx[["window_end_ms", key]], on=["window_end_ms", key],
+                           how="left", indicator=True)
+    assert (listed["_merge"] == "both").all()
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

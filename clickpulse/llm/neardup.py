@@ -17,6 +17,8 @@ Texts with equal sets are one class from the start and take part once.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,7 +50,6 @@ class _WordHashes(dict):
     """64-bit word hashes that are the same in every process; emptied when it gets large."""
 
     def __missing__(self, word: bytes) -> int:
-        import hashlib
         if len(self) >= _WORD_CACHE:
             self.clear()
         value = self[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
@@ -58,20 +59,26 @@ class _WordHashes(dict):
 _hashes = _WordHashes()
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash for each run without ASCII white space, A-Z taken as lower case."""
+    words = ascii_lower(text or "").split()
+    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+
+
 def shingle_set(text: str | None, shingle_words: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the word shingles.
 
     Words are runs without ASCII white space, A-Z in lower case. A text with fewer words
     than a shingle has one shingle of all its words; one without words has none.
     """
-    words = ascii_lower(text or "").split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    width = min(shingle_words, len(words))
-    total = np.full(len(words) - width + 1, width, np.uint64)
+    hashes = word_hashes(text)
+    if not len(hashes):
+        return hashes
+    width = min(shingle_words, len(hashes))
+    count = len(hashes) - width + 1
+    total = np.full(count, width, np.uint64)
     for i in range(width):
-        total = _mixed(total + hashes[i:len(words) - width + 1 + i] * _MIX[2])
+        total = _mixed(total + hashes[i:i + count] * _MIX[2])
     return np.unique(total)
 
 

@@ -7,8 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import contamination, language, neardup, packing, quality
+from clickpulse.llm import (
+    archive,
+    article,
+    contamination,
+    fluency,
+    language,
+    neardup,
+    packing,
+    quality,
+    tokencount,
+    urlrules,
+)
 from clickpulse.llm.tables import read
+from clickpulse.session import new_work_dir
 
 
 def _tokenizer(name: str) -> str:
@@ -48,3 +60,48 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens."""
     docs = read(spark, data_dir, "documents")
     return packing.packed(docs, _tokenizer("word_bpe_49k.json")).withColumnRenamed("id", "doc_id")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 1024 tokens."""
+    docs = read(spark, data_dir, "documents")
+    return tokencount.token_counts(docs, _tokenizer("byte_bpe_50k.json")).withColumnRenamed("id", "doc_id")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back: size, digest and kind of their records."""
+    folder = f"{new_work_dir(spark, 'archives')}/warc"
+    archive.write_archives(read(spark, data_dir, "pages"), folder)
+    number = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).cast("bigint")
+    return archive.read_archives(spark, folder).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return article.extracted(read(spark, data_dir, "pages")).withColumnRenamed("id", "page_id")
+
+
+#: Site rules (verdict, host, path): the longest that fits a url decides.
+SITE_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+              ("block", "net", "/es/"), ("block", "net", "/fr/")]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by the site rules or by rules mined from labels.
+
+    A page is labelled through the document that its path numbers; documents of low quality
+    and toxic ones make a url bad.
+    """
+    pages, labels = read(spark, data_dir, "pages"), read(spark, data_dir, "labels")
+    number = F.regexp_extract(urlrules.path("url"), r"/(\d{1,18})(?:\D|$)", 1)
+    labelled = (pages.select("url", F.when(number != "", number).cast("bigint").alias("doc_id"))
+                .join(labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")), "doc_id"))
+    found = urlrules.judged(pages, urlrules.mine(labelled), SITE_RULES)
+    return found.withColumnRenamed("id", "page_id")
+
+
+def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document's words."""
+    return fluency.scores(read(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")

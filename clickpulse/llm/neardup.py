@@ -32,7 +32,7 @@ ROWS = 5
 SIGNATURE = "struct<n_shingles:bigint,class_hi:bigint,class_lo:bigint,bands:array<bigint>>"
 
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
-_WORD_CACHE = 400_000
+_WORD_CACHE = 150_000
 
 
 def ascii_lower(text: str) -> bytes:

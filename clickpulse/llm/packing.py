@@ -25,7 +25,7 @@ SEQUENCE_LENGTH = 2048
 END_ID = 0
 #: Pieces that one task ranks at a time, about.
 BLOCK_PIECES = 100_000
-_WORD_CACHE = 600_000
+_WORD_CACHE = 200_000
 _LATIN = regex.compile(r"[\x21-\u012f\u0131-\u017f]+")
 #: How the tokenizer splits text: contractions, letters, single digits, other signs.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 
+#: Windows up to 30,000 years long around seconds within this limit end in 64-bit milliseconds.
+WINDOW_SECONDS_LIMIT = 9_222_000_000_000_000 - 1_000_000_000_000
+
+
 def duration_seconds(text: str | int) -> int:
     """Seconds in a duration such as ``"5 minutes"``, ``"1 hour"`` or ``"61 seconds"``."""
     if isinstance(text, int):
@@ -28,6 +32,11 @@ def pane_of(ts_s: str, slide_s: int) -> Column:
     return F.expr(f"(`{ts_s}` - pmod(`{ts_s}`, {int(slide_s)})) div {int(slide_s)}")
 
 
+def has_window(ts_s: str) -> Column:
+    """Whether the window ends around second ``ts_s`` fit in 64-bit milliseconds."""
+    return F.col(ts_s).between(-WINDOW_SECONDS_LIMIT, WINDOW_SECONDS_LIMIT)
+
+
 def tumbling_end_ms(ts_s: str, size_s: int) -> Column:
     """End in epoch ms of the tumbling window of ``size_s`` seconds holding ``ts_s``."""
     return (pane_of(ts_s, size_s) + F.lit(1)) * F.lit(size_s * 1000)

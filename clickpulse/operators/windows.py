@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.functions.time import duration_seconds, pane_of, tumbling_end_ms
+from clickpulse.functions.time import duration_seconds, has_window, pane_of, tumbling_end_ms
 
 
 def _check(size_s: int, slide_s: int) -> int:
@@ -31,7 +31,8 @@ def pane_counts(df: DataFrame, keys: Sequence[str], ts_col: str, slide,
     """Rows (or summed ``weight``) per (pane, *keys): columns ``pane, *keys, n``."""
     slide_s = duration_seconds(slide)
     n = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    return df.groupBy(pane_of(ts_col, slide_s).alias("pane"), *keys).agg(n.alias("n"))
+    return df.where(has_window(ts_col)).groupBy(
+        pane_of(ts_col, slide_s).alias("pane"), *keys).agg(n.alias("n"))
 
 
 def panes_to_windows(panes: DataFrame, keys: Sequence[str], size, slide,
@@ -64,7 +65,7 @@ def tumbling_counts(df: DataFrame, keys: Sequence[str] = (), ts_col: str = "ts_s
                     size="1 hour", count_col: str = "event_count") -> DataFrame:
     """Rows per (tumbling window, *keys): ``window_end_ms, *keys, <count_col>``."""
     size_s = duration_seconds(size)
-    return df.groupBy(tumbling_end_ms(ts_col, size_s).alias("window_end_ms"), *keys).agg(
+    return df.where(has_window(ts_col)).groupBy(tumbling_end_ms(ts_col, size_s).alias("window_end_ms"), *keys).agg(
         F.count(F.lit(1)).alias(count_col))
 
 

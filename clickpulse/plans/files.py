@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.time import clock_label
 from clickpulse.plans import items, traffic
-from clickpulse.sinks.kv import KeyValueLog, last_per_field
+from clickpulse.plans.kv import page_view_fields
+from clickpulse.session import new_work_dir
+from clickpulse.sinks.kv import KeyValueLog, KeyValueWriter
 from clickpulse.sinks.topic import ordered_records, publish
 from clickpulse.sources.behavior import (
     behavior_field_only,
@@ -36,15 +37,12 @@ def file_hot_items_reports(lines: DataFrame, n: int = items.TOP_N) -> DataFrame:
     return items.item_report(file_hot_items(lines, n))
 
 
-def file_page_views(lines: DataFrame, kv: KeyValueLog | None = None,
-                    batch_id: int = 0) -> DataFrame:
+def file_page_views(lines: DataFrame, write: KeyValueWriter | None = None) -> DataFrame:
     """Hourly views from landed lines; optionally upserted into ``pvCount1`` by clock label."""
     events = ingest_behavior_lines(lines, on_error="drop")
     pv = traffic.page_views(events, dedupe=False)
-    if kv is not None:
-        labelled = pv.select(clock_label(F.col("window_end_ms")).alias("field"),
-                             F.col("pv").alias("value"), "window_end_ms")
-        kv.write_batch(PAGE_VIEW_NAMESPACE, last_per_field(labelled, "window_end_ms"), batch_id)
+    if write is not None:
+        write(PAGE_VIEW_NAMESPACE, page_view_fields(pv), 0)
     return pv
 
 
@@ -53,15 +51,14 @@ def file_unique_visitors(lines: DataFrame) -> DataFrame:
     return traffic.unique_visitors(ingest_behavior_lines(lines, on_error="drop"))
 
 
-def file_funnel_counts(lines: DataFrame, kv: KeyValueLog | None = None,
-                       batch_id: int = 0) -> DataFrame:
+def file_funnel_counts(lines: DataFrame, write: KeyValueWriter | None = None) -> DataFrame:
     """Lines per trimmed fourth field (numbers unchecked); optionally upserted into
     ``FunnelPlotCount``."""
     counts = behavior_field_only(lines).groupBy("behavior").agg(
         F.count(F.lit(1)).alias("event_count"))
-    if kv is not None:
-        kv.write_batch(FUNNEL_NAMESPACE, counts.where(F.col("behavior").isNotNull()).select(
-            F.col("behavior").alias("field"), F.col("event_count").alias("value")), batch_id)
+    if write is not None:
+        write(FUNNEL_NAMESPACE, counts.where(F.col("behavior").isNotNull()).select(
+            F.col("behavior").alias("field"), F.col("event_count").alias("value")), 0)
     return counts
 
 
@@ -77,6 +74,11 @@ def publish_behavior_lines(lines: DataFrame, bootstrap_servers: str, topic: str,
     publish(replay_lines(lines, num_partitions), bootstrap_servers, topic, "partition")
 
 
+def _store(spark: SparkSession) -> KeyValueLog:
+    """A new key-value store for one run of a job."""
+    return KeyValueLog(spark, new_work_dir(spark, "key-values"))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "behavior_lines")
 
@@ -94,7 +96,7 @@ def file_hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_page_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_page_views(_lines(spark, data_dir))
+    return file_page_views(_lines(spark, data_dir), _store(spark).writer("file-page-views"))
 
 
 def file_unique_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,7 @@ def file_unique_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_funnel_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_funnel_counts(_lines(spark, data_dir))
+    return file_funnel_counts(_lines(spark, data_dir), _store(spark).writer("file-funnel-counts"))
 
 
 def publish_behavior_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,7 @@ from clickpulse.operators.dedupe import one_per_record
 from clickpulse.operators.heavy_hitters import DEFAULT_EPSILON, approx_top_n
 from clickpulse.operators.reports import window_reports
 from clickpulse.operators.topn import top_n, top_n_overall
-from clickpulse.operators.pruned_topn import pruned_top_n
-from clickpulse.operators.windows import pane_counts, sliding_counts
+from clickpulse.operators.windows import sliding_counts
 from clickpulse.sources.tables import read_table
 
 WINDOW_SIZE = "1 hour"
@@ -55,12 +54,12 @@ def hot_items(events: DataFrame, n: int = TOP_N, size=WINDOW_SIZE,
               slide=WINDOW_SLIDE, dedupe: bool = True) -> DataFrame:
     """The ``n`` most viewed items per sliding window, ties to the smaller item id.
 
-    Pane counts that cannot reach any window's top ``n`` are pruned exactly
-    before the fan-out (see :mod:`clickpulse.operators.pruned_topn`).
+    One scan: views are counted per pane and only these counts are fanned out.
     """
     views = distinct_views(events, "item_id", "ts_s", dedupe=dedupe).where(
         F.col("item_id").isNotNull())
-    return pruned_top_n(pane_counts(views, ["item_id"], "ts_s", slide), "item_id", size, slide, n)
+    counts = sliding_counts(views, ["item_id"], "ts_s", size, slide)
+    return top_n(counts, ["window_end_ms"], "view_count", ["item_id"], n)
 
 
 def item_report(ranked: DataFrame) -> DataFrame:

@@ -16,10 +16,8 @@ from clickpulse.operators.heavy_hitters import DEFAULT_EPSILON, approx_top_n
 from clickpulse.operators.ordered import prior_max
 from clickpulse.operators.reports import window_reports
 from clickpulse.operators.topn import top_n, top_n_overall
-from clickpulse.operators.pruned_topn import pruned_top_n
 from clickpulse.operators.windows import (
     lost_windows,
-    pane_counts,
     sliding_counts,
     sliding_tail_counts,
 )
@@ -32,8 +30,8 @@ DELAY = "1 second"
 LATENESS = "60 seconds"
 TOP_N = 5
 ARRIVAL_ORDER = ("received_at", "arrival_seq")
-# Relative standard deviation asked of the HyperLogLog++ sketches.
-SKETCH_RSD = 0.01
+# Log2 of the number of buckets in a HyperLogLog sketch; the standard error is below 1%.
+SKETCH_LG_K = 14
 
 # Report layout of the hot-URL console job: a header with the window end
 # ("时间:" = time), one line per rank ("NO<i>: URL=<url> 访问量=<count>", i.e.
@@ -58,11 +56,9 @@ def hot_urls(lines: DataFrame, n: int = TOP_N, size=URL_WINDOW_SIZE,
              slide=URL_WINDOW_SLIDE) -> DataFrame:
     """The ``n`` most requested URLs per sliding window, ties to the smaller URL.
 
-    Pane counts that cannot reach any window's top ``n`` are pruned exactly
-    before the 120-fold fan-out (see :mod:`clickpulse.operators.pruned_topn`).
+    One scan: requests are counted per pane and only these counts are fanned out.
     """
-    panes = pane_counts(requests(lines).select("url", "ts_s"), ["url"], "ts_s", slide)
-    return pruned_top_n(panes, "url", size, slide, n)
+    return top_n(url_window_counts(lines, size, slide), ["window_end_ms"], "view_count", ["url"], n)
 
 
 def approx_hot_urls(lines: DataFrame, n: int = TOP_N, size=URL_WINDOW_SIZE,
@@ -139,11 +135,11 @@ def hourly_requests(lines: DataFrame, size="1 hour") -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("unique_ips"))
 
 
-def approx_hourly_unique_ips(lines: DataFrame, size="1 hour", rsd: float = SKETCH_RSD) -> DataFrame:
-    """``window_end_ms, ip_estimate`` from mergeable HyperLogLog++ sketches."""
+def approx_hourly_unique_ips(lines: DataFrame, size="1 hour", lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """``window_end_ms, ip_estimate`` from mergeable HyperLogLog sketches."""
     reqs = requests(lines)
     return reqs.groupBy(tumbling_end_ms("ts_s", duration_seconds(size)).alias("window_end_ms")).agg(
-        F.approx_count_distinct("ip", rsd).cast("double").alias("ip_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k)).cast("double").alias("ip_estimate"))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

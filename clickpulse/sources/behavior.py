@@ -29,7 +29,7 @@ EVENT_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "ts_s"]
 
 def event_time(ts_s: Column) -> Column:
     """Epoch seconds as a UTC timestamp; null where a timestamp cannot hold it."""
-    return F.when(F.abs(ts_s) <= MAX_TIMESTAMP_SECONDS, F.timestamp_seconds(ts_s))
+    return F.when(ts_s.between(-MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS), F.timestamp_seconds(ts_s))
 
 
 def parse_behavior_text(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:

@@ -20,12 +20,12 @@ def test_key_value_log_replay_changes_nothing(spark):
     log = KeyValueLog(spark, os.path.join(tempfile.mkdtemp(prefix="kv-"), "log"))
     assert log.contents().count() == 0
     first = spark.createDataFrame([("pv", "5"), ("buy", "1")], "field string, value string")
-    log.write_batch("FunnelPlotCount", first, batch_id=0, version=10)
-    log.write_batch("FunnelPlotCount", first, batch_id=0, version=10)
+    log.write_batch("FunnelPlotCount", first, batch_id=0, run="a", version=10)
+    log.write_batch("FunnelPlotCount", first, batch_id=0, run="a", version=10)
     assert log.read().count() == 2
     second = spark.createDataFrame([("pv", "7")], "field string, value string")
-    log.write_batch("FunnelPlotCount", second, batch_id=1, version=11)
-    log.write_batch("FunnelPlotCount", second, batch_id=1, version=11)
+    log.write_batch("FunnelPlotCount", second, batch_id=1, run="a", version=11)
+    log.write_batch("FunnelPlotCount", second, batch_id=1, run="a", version=11)
     contents = {r.field: r.value for r in log.contents("FunnelPlotCount").collect()}
     assert contents == {"pv": "7", "buy": "1"}
 
@@ -33,8 +33,8 @@ def test_key_value_log_replay_changes_nothing(spark):
 def test_file_jobs_upsert_into_the_log(spark, data_root):
     lines = read_table(spark, os.path.join(data_root, "sf0.001"), "behavior_lines")
     log = KeyValueLog(spark, os.path.join(tempfile.mkdtemp(prefix="kv-"), "log"))
-    pv = files.file_page_views(lines, kv=log, batch_id=0)
-    funnel = files.file_funnel_counts(lines, kv=log, batch_id=0)
+    pv = files.file_page_views(lines, write=log.writer("pages"))
+    funnel = files.file_funnel_counts(lines, write=log.writer("funnel"))
     stored = {(r.namespace, r.field): r.value for r in log.contents().collect()}
     latest_by_label = {}
     for r in sorted(pv.collect()):

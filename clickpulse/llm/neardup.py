@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.llm.components import components
-from clickpulse.llm.tables import pick, settled
+from clickpulse.llm.tables import member_test, pick, settled
 
 BANDS = 32
 ROWS = 5
@@ -181,7 +181,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # How many others a document meets over all its buckets decides who becomes a centre.
     met = members.groupBy("id").agg(F.sum("n").alias("met"))
     members = settled(members.select(*bucket, "id").join(met, "id"))
-    texts = settled(docs.join(met.select("id"), "id", "left_semi"))
+    candidates = members.select("id").distinct()
+    texts = settled(docs.where(member_test(candidates)(F.col("id"))).join(candidates, "id", "left_semi"))
     links = None
     for reach in (1, 2, 4):
         centre = members.groupBy(*bucket).agg(

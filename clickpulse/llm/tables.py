@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,36 @@ def pick(df: DataFrame, **columns: str) -> DataFrame:
     return df.select(*(df[source].alias(name) for name, source in columns.items()))
 
 
+#: Size of the bitmap of :func:`member_test`, whatever the number of ids.
+BITMAP_BITS = 1 << 26
+_BUCKET_BITS = 1 << 15
+
+
+def member_test(ids: DataFrame, column: str = "id") -> Callable[[Column], Column]:
+    """A test that every id of ``ids`` passes and that few others pass.
+
+    It keeps most rows of a large table out of a join with ``ids``. The bitmap behind it takes
+    8 MB at any size; with very many ids more rows pass, and the join decides about them.
+    """
+    def place(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(BITMAP_BITS)) + 1
+
+    spots = ids.select(place(F.col(column)).alias("at"))
+    bits = np.zeros(BITMAP_BITS // 8, np.uint8)
+    for row in spots.groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).toLocalIterator():
+        start = (row["bucket"] - 1) * _BUCKET_BITS // 8
+        bits[start:start + _BUCKET_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(bits)
+
+    @F.arrow_udf("boolean")
+    def test(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False) - 1
+        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return lambda value: test(place(value))
+
+
 def hash_share(column: Column) -> Column:
     """A number from 0 to 1 that depends on the value alone, for repeatable samples."""
     return F.pmod(F.xxhash64(column), F.lit(1 << 31)) / float(1 << 31)

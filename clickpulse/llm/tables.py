@@ -29,7 +29,7 @@ def pick(df: DataFrame, **columns: str) -> DataFrame:
 
 
 #: Size of the bitmap of :func:`member_test`, whatever the number of ids.
-BITMAP_BITS = 1 << 26
+BITMAP_BITS = 1 << 24
 _BUCKET_BITS = 1 << 15
 
 
@@ -37,7 +37,7 @@ def member_test(ids: DataFrame, column: str = "id") -> Callable[[Column], Column
     """A test that every id of ``ids`` passes and that few others pass.
 
     It keeps most rows of a large table out of a join with ``ids``. The bitmap behind it takes
-    8 MB at any size; with very many ids more rows pass, and the join decides about them.
+    2 MB at any size; with very many ids more rows pass, and the join decides about them.
     """
     def place(value: Column) -> Column:
         return F.pmod(F.xxhash64(value), F.lit(BITMAP_BITS)) + 1

@@ -41,7 +41,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     docs = read(spark, data_dir, "documents")
-    return docs.select("doc_id", quality.judged(docs, quality.train(docs)).alias("q")).select("doc_id", "q.*")
+    model = quality.train(docs, clean=read(spark, data_dir, "labels").where("quality = 1"))
+    return docs.select("doc_id", quality.judged(docs, model).alias("q")).select("doc_id", "q.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

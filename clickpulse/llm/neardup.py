@@ -9,9 +9,9 @@ band share a bucket.
 Within a bucket candidates form a star, so a bucket of n documents yields n - 1 candidate
 pairs. Its centre is the document that shares the most buckets with others: of many edited
 copies that is the one closest to all. Candidates are confirmed on the full shingle sets.
-Members that their centre does not confirm meet again, with another centre, in smaller
-buckets that need twice and then four times as many equal bins, so that no link depends on
-a single choice of centre and texts that merely resemble each other soon part.
+Buckets whose members are not yet connected get another centre, which meets all members of
+other components, confirmed or not. Once that no longer pays, every pair of a bucket that
+lies in different components is compared, so no link between candidates is missed.
 Texts with equal sets are one class from the start and take part once.
 """
 
@@ -33,6 +33,10 @@ SIGNATURE = "struct<n_shingles:bigint,class_hi:bigint,class_lo:bigint,bands:arra
 
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 _WORD_CACHE = 150_000
+#: Members and centres of a bucket that one task compares at a time.
+_BLOCK = 256
+#: All open pairs are compared at once when there are at most this many for each member.
+_FEW_PAIRS = 4
 
 
 def ascii_lower(text: str) -> bytes:
@@ -156,6 +160,83 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
             .where(similar("left_text", "right_text")).select("a", "b"))
 
 
+def _open_buckets(members: DataFrame, links: DataFrame | None) -> DataFrame:
+    """The ``members`` of buckets that ``links`` do not connect yet.
+
+    Adds each one's component ``part``, whether it lies outside the bucket's largest component
+    (``minor``), and the bucket's numbers of members and of minor ones.
+    """
+    bucket = ["band", "key"]
+    if links is None:
+        members = members.withColumn("part", F.col("id"))
+    else:
+        members = (members.join(components(links), "id", "left")
+                   .withColumn("part", F.coalesce("component_id", "id")).drop("component_id"))
+    sizes = (members.groupBy(*bucket, "part").agg(F.count("*").alias("n")).groupBy(*bucket)
+             .agg(F.max_by("part", "n").alias("main"), F.max("n").alias("most"),
+                  F.sum("n").alias("n_members"), F.count("*").alias("parts")).where("parts > 1"))
+    # Where nothing is connected no component is the largest.
+    return settled(members.join(sizes, bucket).select(
+        *members.columns, "n_members", F.expr("most = 1 or part != main").alias("minor"),
+        F.expr("if(most = 1, n_members, n_members - most)").alias("n_minor")))
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """Every minor member with every member of its bucket, dealt out in blocks."""
+    def block(of: str):
+        return F.ceil(F.col(of) / _BLOCK)
+
+    def own(of: str):
+        return F.pmod(F.xxhash64("id"), block(of))
+
+    def each(of: str):
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), block(of) - 1))
+
+    bucket = ["band", "key"]
+    centres = members.where("minor").select(
+        *bucket, F.col("id").alias("a"), F.col("part").alias("a_part"),
+        F.col("n_shingles").alias("a_size"), own("n_minor").alias("row"), each("n_members").alias("column"))
+    others = members.select(*bucket, "id", "part", "n_shingles", own("n_members").alias("column"),
+                            each("n_minor").alias("row"))
+    return others.join(centres, [*bucket, "row", "column"])
+
+
+def _links(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all ``members`` (band, key, id, met, n_shingles) that can be."""
+    bucket = ["band", "key"]
+    links = tested = before = None
+    while True:
+        members = _open_buckets(members, links)
+        rows, pairs = members.agg(F.count("*"), F.sum(F.expr("if(minor, n_members, 0)"))).first()
+        if not rows:
+            return texts.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0) if links is None else links
+        last = pairs <= _FEW_PAIRS * rows or (before is not None and 2 * pairs > before)
+        before = pairs
+        if last:
+            met = _all_pairs(members)
+        else:
+            centre = members.where("minor").groupBy(*bucket).agg(F.max_by(
+                F.struct(F.col("id").alias("a"), F.col("part").alias("a_part"), F.col("n_shingles").alias("a_size")),
+                F.struct("met", -F.col("id"))).alias("c")).select(*bucket, "c.*")
+            met = members.join(centre, bucket)
+        # Sets of too different sizes cannot be similar enough.
+        found = (met.where("part != a_part").where(
+            100 * F.least("n_shingles", "a_size") >= percent * F.greatest("n_shingles", "a_size"))
+            .select("a", F.col("id").alias("b"), F.least("a", "id").alias("low"), F.greatest("a", "id").alias("high"))
+            .dropDuplicates(["low", "high"]))
+        if tested is not None:
+            found = found.join(tested, ["low", "high"], "left_anti")
+        found = settled(found)
+        confirmed = settled(_confirmed(found.select("a", "b"), texts, shingle_words, percent))
+        links = confirmed if links is None else links.unionByName(confirmed)
+        if last:
+            return links
+        found = found.select("low", "high")
+        tested = found if tested is None else tested.unionByName(found)
+        # The centre has met everybody in its bucket; all others stay.
+        members = met.where("id != a").select(*bucket, "id", "met", "n_shingles")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80,
                     bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -173,35 +254,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = (described.where("n_shingles > 0 and id is not null").groupBy(*same)
                .agg(F.min("id").alias("first"), F.count("*").alias("size"),
                     F.min_by("bands", "id").alias("bands")))
-    members = classes.select(F.col("first").alias("id"),
+    members = classes.select(F.col("first").alias("id"), "n_shingles",
                              F.posexplode("bands").alias("band", "key"))
     bucket = ["band", "key"]
     shared = members.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1")
     members = members.join(shared, bucket)
     # How many others a document meets over all its buckets decides who becomes a centre.
     met = members.groupBy("id").agg(F.sum("n").alias("met"))
-    members = settled(members.select(*bucket, "id").join(met, "id"))
+    members = settled(members.select(*bucket, "id", "n_shingles").join(met, "id"))
     candidates = members.select("id").distinct()
     texts = settled(docs.where(member_test(candidates)(F.col("id"))).join(candidates, "id", "left_semi"))
-    links = None
-    for reach in (1, 2, 4):
-        centre = members.groupBy(*bucket).agg(
-            F.max_by("id", F.struct("met", -F.col("id"))).alias("a"))
-        stars = members.join(centre, bucket).where("id != a").withColumnRenamed("id", "b")
-        found = settled(_confirmed(stars.select("a", "b").distinct(), texts, shingle_words, percent))
-        links = found if links is None else links.unionByName(found)
-        if reach == 4:
-            break
-        # The others meet again where the next bands agree as well.
-        further = [F.element_at("bands", (F.col("band") + i) % bands + 1)
-                   for i in range(reach, 2 * reach)]
-        left = (stars.join(found, ["a", "b"], "left_anti").withColumnRenamed("b", "id")
-                .join(described.select("id", "bands"), "id")
-                .select("band", F.xxhash64("key", *further).alias("key"), "id", "met"))
-        crowd = left.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1")
-        members = settled(left.join(crowd, bucket, "left_semi"))
-        if members.isEmpty():
-            break
+    links = _links(members, texts, shingle_words, percent)
     found = described.select("id", "n_shingles", *same).join(
         classes.where("size > 1").select(*same, "first"), same, "left").select(
         "id", "n_shingles", F.coalesce("first", "id").alias("first"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm import (
@@ -13,8 +14,10 @@ from clickpulse.llm import (
     contamination,
     fluency,
     language,
+    linededup,
     neardup,
     packing,
+    pivots,
     quality,
     tokencount,
     urlrules,
@@ -106,3 +109,22 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the rest of the corpus predicts each document's words."""
     return fluency.scores(read(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to earlier documents, and a digest of the text that stays."""
+    found = linededup.without_repeated_lines(read(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped",
+                        F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster and distance, with the inertia and a digest of the cluster's centroid."""
+    found = pivots.clustered(read(spark, data_dir, "embeddings"))
+    digests = [(number, hashlib.sha256(",".join(map(str, centroid.tolist())).encode()).hexdigest())
+               for number, centroid in enumerate(found.centroids)]
+    totals = (found.vectors.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+              .withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy())))
+    centroids = totals.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    return found.vectors.join(F.broadcast(centroids), "cluster").select(  # one row for each cluster
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

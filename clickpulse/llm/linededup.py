@@ -65,7 +65,11 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     holders = lines.groupBy("key").agg(
         (F.count_distinct("id") + no_id.cast("int")).alias("n_documents"),
         F.when(~no_id, F.min("id")).alias("keeper")).where(F.col("n_documents") >= min_documents)
-    gone = (lines.join(holders, "key").where(~F.col("id").eqNullSafe(F.col("keeper")))
+    # The second join column gives both sides an exchange of their own, which lets Spark split
+    # the rows of a very common line over many tasks.
+    lead = F.substring("key", 1, 1).alias("lead")
+    gone = (lines.select("*", lead).join(holders.select("*", lead), ["key", "lead"])
+            .where(~F.col("id").eqNullSafe(F.col("keeper")))
             .groupBy(F.col("id").alias("of"), F.col("version").alias("of_version"))
             .agg(F.collect_set("at").alias("gone")))
     found = rows.join(gone, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left")

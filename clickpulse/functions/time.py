@@ -14,6 +14,8 @@ SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 #: Windows up to 30,000 years long around seconds within this limit end in 64-bit milliseconds.
 WINDOW_SECONDS_LIMIT = 9_222_000_000_000_000 - 1_000_000_000_000
+#: Beyond every window end, yet far from the ends of 64-bit seconds.
+CLOCK_LIMIT = 10_000_000_000_000_000
 
 
 def duration_seconds(text: str | int) -> int:
@@ -28,8 +30,8 @@ def duration_seconds(text: str | int) -> int:
 
 
 def pane_of(ts_s: str, slide_s: int) -> Column:
-    """Index of the ``slide_s``-second pane holding second ``ts_s``: exact integer floor division."""
-    return F.expr(f"(`{ts_s}` - pmod(`{ts_s}`, {int(slide_s)})) div {int(slide_s)}")
+    """Index of the ``slide_s``-second pane holding second ``ts_s``: exact floor division of any 64-bit time."""
+    return F.expr(f"`{ts_s}` div {int(slide_s)} - if(`{ts_s}` % {int(slide_s)} < 0, 1, 0)")
 
 
 def has_window(ts_s: str) -> Column:
@@ -37,6 +39,14 @@ def has_window(ts_s: str) -> Column:
     return F.col(ts_s).between(-WINDOW_SECONDS_LIMIT, WINDOW_SECONDS_LIMIT)
 
 
+def clock_second(ts_s: str) -> Column:
+    """Second ``ts_s``, or the nearest one that leaves room to add and subtract durations.
+
+    The result lies before, in or after exactly the windows that ``ts_s`` does.
+    """
+    return F.greatest(F.least(F.col(ts_s), F.lit(CLOCK_LIMIT)), F.lit(-CLOCK_LIMIT))
+
+
 def tumbling_end_ms(ts_s: str, size_s: int) -> Column:
     """End in epoch ms of the tumbling window of ``size_s`` seconds holding ``ts_s``."""
     return (pane_of(ts_s, size_s) + F.lit(1)) * F.lit(size_s * 1000)

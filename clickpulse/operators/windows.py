@@ -2,12 +2,10 @@
 
 A sliding window of ``size`` seconds that advances by ``slide`` seconds is the
 union of ``size / slide`` consecutive panes of ``slide`` seconds. Rows are
-counted once per (pane, key) with map-side partial aggregation, and only those
-pane counts are fanned out to the windows that contain the pane and summed.
-The fan-out (12 for an hour by five minutes, 120 for ten minutes by five
-seconds) is therefore applied to the number of distinct (pane, key) pairs, not
-to the number of rows, and hot keys collapse inside each map task before the
-shuffle.
+counted once per (pane, key) with map-side partial aggregation, so hot keys
+collapse inside each map task. The pane counts are then exchanged by key and block of
+time, at most two rows for each, and only in that task added to the windows that contain
+the pane (12 for an hour by five minutes, 120 for ten minutes by five seconds).
 """
 
 from __future__ import annotations
@@ -20,7 +18,9 @@ from pyspark.sql import functions as F
 from clickpulse.functions.time import duration_seconds, has_window, pane_of, tumbling_end_ms
 
 
-def _check(size_s: int, slide_s: int) -> int:
+def windows_per_row(size, slide) -> int:
+    """How many sliding windows hold a row: the size in slides."""
+    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
     if size_s <= 0 or slide_s <= 0 or size_s % slide_s:
         raise ValueError("window size must be a positive multiple of the slide")
     return size_s // slide_s
@@ -35,20 +35,36 @@ def pane_counts(df: DataFrame, keys: Sequence[str], ts_col: str, slide,
         pane_of(ts_col, slide_s).alias("pane"), *keys).agg(n.alias("n"))
 
 
+def in_blocks(panes: DataFrame, keys: Sequence[str], k: int, lost_col: str | None = None) -> DataFrame:
+    """``block, first, last, *keys, n``: pane counts dealt out by key and block of ``k`` windows.
+
+    A pane ``p`` lies in the ``k`` windows numbered ``p + 1`` to ``p + k``, so in one or two blocks;
+    ``first`` and ``last`` are its windows' places in the block. The first ``lost_col`` windows are
+    skipped. A block bounds what a key has in one task, however often it occurs over time.
+    """
+    lost = F.col(lost_col) if lost_col else F.lit(0)
+    reach = panes.select(*keys, "n", (F.col("pane") + lost + 1).alias("from"), (F.col("pane") + k).alias("to"))
+    cut = reach.where("from <= to").withColumn("block", F.explode(F.array_distinct(F.array(pane_of("from", k), pane_of("to", k)))))
+    start = F.col("block") * k
+    return cut.select("block", (F.greatest("from", start) - start).cast("int").alias("first"),
+                      (F.least(F.col("to"), start + (k - 1)) - start).cast("int").alias("last"),
+                      *keys, "n").repartition("block", *keys)
+
+
 def panes_to_windows(panes: DataFrame, keys: Sequence[str], size, slide,
-                     count_col: str = "view_count") -> DataFrame:
+                     count_col: str = "view_count", lost_col: str | None = None) -> DataFrame:
     """Sum pane counts into every sliding window containing the pane.
 
     A pane ``p`` (covering ``[p*slide, (p+1)*slide)``) lies in the windows ending at
-    ``(p+1)*slide ... (p+k)*slide`` with ``k = size / slide``.
+    ``(p+1)*slide ... (p+k)*slide`` with ``k = size / slide``; the first ``lost_col`` of them are
+    skipped. Only pane counts are exchanged: the windows are filled in the task that has all
+    counts of a key in a block of time.
     """
-    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
-    k = _check(size_s, slide_s)
-    fanned = panes.select(
-        F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + k)).alias("w"), *keys, "n")
-    return fanned.groupBy(
-        (F.col("w") * F.lit(slide_s * 1000)).alias("window_end_ms"), *keys
-    ).agg(F.sum("n").alias(count_col))
+    slide_s, k = duration_seconds(slide), windows_per_row(size, slide)
+    fanned = in_blocks(panes, keys, k, lost_col).select(
+        "block", *keys, "n", F.explode(F.sequence("first", "last")).alias("at"))
+    return fanned.groupBy("block", "at", *keys).agg(F.sum("n").alias(count_col)).select(
+        ((F.col("block") * k + F.col("at")) * F.lit(slide_s * 1000)).alias("window_end_ms"), *keys, count_col)
 
 
 def sliding_counts(df: DataFrame, keys: Sequence[str], ts_col: str = "ts_s",
@@ -77,26 +93,12 @@ def lost_windows(ts_s: str, cutoff_s: str, size, slide) -> Column:
     are the first ones, so the windows a late row can still join are a contiguous
     tail. A null cutoff loses nothing.
     """
-    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
-    k = _check(size_s, slide_s)
+    slide_s, k = duration_seconds(slide), windows_per_row(size, slide)
     lost = F.least(F.greatest(pane_of(cutoff_s, slide_s) - pane_of(ts_s, slide_s), F.lit(0)),
                    F.lit(k))
     return F.when(F.col(cutoff_s).isNull(), F.lit(0)).otherwise(lost).cast("int")
 
 
-def tail_panes_to_windows(grouped: DataFrame, keys: Sequence[str], lost_col: str, size, slide,
-                          count_col: str = "view_count") -> DataFrame:
-    """Like :func:`panes_to_windows` for counts ``pane, *keys, <lost_col>, n`` whose
-    first ``lost_col`` windows are skipped."""
-    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
-    k = _check(size_s, slide_s)
-    fanned = grouped.where(F.col(lost_col) < k).select(
-        F.explode(F.sequence(F.col("pane") + F.col(lost_col) + 1, F.col("pane") + k)).alias("w"),
-        *keys, "n")
-    return fanned.groupBy((F.col("w") * F.lit(slide_s * 1000)).alias("window_end_ms"), *keys).agg(
-        F.sum("n").alias(count_col))
-
-
 def tail_pane_counts(df: DataFrame, keys: Sequence[str], ts_col: str, lost_col: str,
                      slide) -> DataFrame:
     """Rows per (pane, *keys, lost windows): columns ``pane, *keys, <lost_col>, n``."""
@@ -113,4 +115,4 @@ def sliding_tail_counts(df: DataFrame, keys: Sequence[str], ts_col: str, lost_co
     aggregated counts rather than to rows.
     """
     grouped = tail_pane_counts(df, keys, ts_col, lost_col, slide)
-    return tail_panes_to_windows(grouped, keys, lost_col, size, slide, count_col)
+    return panes_to_windows(grouped, keys, size, slide, count_col, lost_col)

@@ -7,12 +7,14 @@ Each good line is one record; identical lines on different rows count twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.plans import items, traffic
 from clickpulse.plans.kv import page_view_fields
-from clickpulse.session import new_work_dir
+from clickpulse.session import checkpoint_root, new_work_dir
 from clickpulse.sinks.kv import KeyValueLog, KeyValueWriter
 from clickpulse.sinks.topic import ordered_records, publish
 from clickpulse.sources.behavior import (
@@ -26,15 +28,19 @@ PAGE_VIEW_NAMESPACE = "pvCount1"
 FUNNEL_NAMESPACE = "FunnelPlotCount"
 
 
-def file_hot_items(lines: DataFrame, n: int = items.TOP_N) -> DataFrame:
-    """Hot items per sliding hour from landed lines (bad lines dropped)."""
-    events = ingest_behavior_lines(lines, on_error="drop")
-    return items.hot_items(events, n, dedupe=False)
-
+def file_hot_items(lines: DataFrame, n: int = items.TOP_N, on_error: str = "drop",
+                   show: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Hot items per sliding hour from landed lines.
 
-def file_hot_items_reports(lines: DataFrame, n: int = items.TOP_N) -> DataFrame:
-    """The console reports of the landed-file hot-items job, one per window."""
-    return items.item_report(file_hot_items(lines, n))
+    Bad lines are dropped, or stop the job with ``on_error="fail"``. ``show`` gets the finished
+    rankings, for example to print their reports.
+    """
+    ranked = items.hot_items(ingest_behavior_lines(lines, on_error), n, dedupe=False)
+    if show is not None:
+        checkpoint_root(lines.sparkSession)
+        ranked = ranked.checkpoint()
+        show(ranked)
+    return ranked
 
 
 def file_page_views(lines: DataFrame, write: KeyValueWriter | None = None) -> DataFrame:
@@ -92,7 +98,7 @@ def behavior_line_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_hot_items(_lines(spark, data_dir))
+    return file_hot_items(_lines(spark, data_dir), show=items.print_item_reports)
 
 
 def file_page_views_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from clickpulse.operators.heavy_hitters import DEFAULT_EPSILON, approx_top_n
 from clickpulse.operators.reports import window_reports
 from clickpulse.operators.topn import top_n, top_n_overall
 from clickpulse.operators.windows import sliding_counts
+from clickpulse.sinks.console import report_printer
 from clickpulse.sources.tables import read_table
 
 WINDOW_SIZE = "1 hour"
@@ -68,6 +69,10 @@ def item_report(ranked: DataFrame) -> DataFrame:
     return window_reports(ranked, line, ITEM_REPORT_HEADER, ITEM_REPORT_FOOTER)
 
 
+#: Prints the report of every window of ranked items.
+print_item_reports = report_printer(item_report)
+
+
 def hot_items_report(events: DataFrame, n: int = TOP_N) -> DataFrame:
     """``window_end_ms, report`` for every window with ranked hot items."""
     return item_report(hot_items(events, n))

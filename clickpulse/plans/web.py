@@ -8,6 +8,8 @@ seconds of allowed lateness after its end, judged in arrival order.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,20 @@ from clickpulse.functions.time import duration_seconds, tumbling_end_ms
 from clickpulse.operators.heavy_hitters import DEFAULT_EPSILON, approx_top_n
 from clickpulse.operators.ordered import prior_max
 from clickpulse.operators.reports import window_reports
-from clickpulse.operators.topn import top_n, top_n_overall
+from clickpulse.operators.revisions import late_panes, revised_top_n
+from clickpulse.operators.sliding_top import sliding_top_n
+from clickpulse.operators.topn import top_n_overall
 from clickpulse.operators.windows import (
     lost_windows,
+    pane_counts,
     sliding_counts,
     sliding_tail_counts,
+    tail_pane_counts,
 )
+from clickpulse.session import checkpoint_root
+from clickpulse.sinks.console import report_printer
 from clickpulse.sources.tables import read_table
+from clickpulse.sources.text import read_landed_lines
 from clickpulse.sources.weblog import ingest_web_log, web_log_rejects
 
 URL_WINDOW_SIZE = "10 minutes"
@@ -41,9 +50,9 @@ URL_REPORT_LINE = "NO%d: URL=%s 访问量=%d"
 URL_REPORT_FOOTER = "*" * 23
 
 
-def requests(lines: DataFrame) -> DataFrame:
+def requests(lines: DataFrame, position: Sequence[str] = ARRIVAL_ORDER, on_error: str = "drop") -> DataFrame:
     """Parsed requests with ``ts_s``, the event time in epoch seconds."""
-    good = ingest_web_log(lines, on_error="drop")
+    good = ingest_web_log(lines, on_error, position)
     return good.withColumn("ts_s", F.unix_seconds("event_time"))
 
 
@@ -56,9 +65,10 @@ def hot_urls(lines: DataFrame, n: int = TOP_N, size=URL_WINDOW_SIZE,
              slide=URL_WINDOW_SLIDE) -> DataFrame:
     """The ``n`` most requested URLs per sliding window, ties to the smaller URL.
 
-    One scan: requests are counted per pane and only these counts are fanned out.
+    One scan: requests are counted per pane and only these counts are exchanged.
     """
-    return top_n(url_window_counts(lines, size, slide), ["window_end_ms"], "view_count", ["url"], n)
+    panes = pane_counts(requests(lines).select("url", "ts_s"), ["url"], "ts_s", slide)
+    return sliding_top_n(panes, "url", size, slide, n)
 
 
 def approx_hot_urls(lines: DataFrame, n: int = TOP_N, size=URL_WINDOW_SIZE,
@@ -69,16 +79,18 @@ def approx_hot_urls(lines: DataFrame, n: int = TOP_N, size=URL_WINDOW_SIZE,
     return approx_top_n(reqs, "url", "ts_s", size, slide, n, epsilon)
 
 
-def with_seen_time(lines: DataFrame, num_blocks: int | None = None) -> DataFrame:
+def with_seen_time(lines: DataFrame, num_blocks: int | None = None,
+                   order: Sequence[str] = ARRIVAL_ORDER, on_error: str = "drop") -> DataFrame:
     """Parsed requests with ``seen_s``: the latest event second among earlier arrivals."""
-    reqs = requests(lines).select("arrival_seq", "received_at", "url", "event_time", "ts_s")
-    return prior_max(reqs, "ts_s", ARRIVAL_ORDER, "seen_s", num_blocks)
+    reqs = requests(lines, order, on_error).select(*order, "url", "event_time", "ts_s")
+    return prior_max(reqs, "ts_s", order, "seen_s", num_blocks)
 
 
-def _with_lost(lines: DataFrame, size, slide, delay, lateness, num_blocks) -> DataFrame:
+def _with_lost(lines: DataFrame, size, slide, delay, lateness, num_blocks,
+               order: Sequence[str] = ARRIVAL_ORDER, on_error: str = "drop") -> DataFrame:
     """Parsed requests with ``seen_s`` and ``lost_windows`` under the lateness rule."""
     tolerance = duration_seconds(delay) + duration_seconds(lateness)
-    seen = with_seen_time(lines, num_blocks).withColumn("_cutoff", F.col("seen_s") - tolerance)
+    seen = with_seen_time(lines, num_blocks, order, on_error).withColumn("_cutoff", F.col("seen_s") - tolerance)
     return seen.withColumn("lost_windows", lost_windows("ts_s", "_cutoff", size, slide))
 
 
@@ -105,16 +117,50 @@ def dropped_late_requests(lines: DataFrame, size=URL_WINDOW_SIZE, slide=URL_WIND
         F.timestamp_seconds("seen_s").alias("seen_time"), "lost_windows")
 
 
-def hot_urls_late(lines: DataFrame, n: int = TOP_N, **window) -> DataFrame:
-    """The final ``n`` most requested URLs per window after the lateness rule."""
-    ranked = top_n(late_url_counts(lines, **window), ["window_end_ms"], "view_count", ["url"], n)
-    return ranked.select("window_end_ms", "url", "view_count", "rnk")
+def hot_urls_late(lines: DataFrame, n: int = TOP_N, size=URL_WINDOW_SIZE, slide=URL_WINDOW_SLIDE,
+                  delay=DELAY, lateness=LATENESS, num_blocks: int | None = None,
+                  order: Sequence[str] = ARRIVAL_ORDER, on_error: str = "drop") -> DataFrame:
+    """The final ``n`` most requested URLs per window after the lateness rule.
+
+    ``order`` names the columns that tell in which order the lines arrived.
+    """
+    marked = _with_lost(lines, size, slide, delay, lateness, num_blocks, order, on_error)
+    panes = tail_pane_counts(marked, ["url"], "ts_s", "lost_windows", slide)
+    return sliding_top_n(panes, "url", size, slide, n, "lost_windows")
 
 
-def url_report(ranked: DataFrame) -> DataFrame:
-    """One text report per window from ranked hot-URL rows."""
+def url_report(ranked: DataFrame, *by: str) -> DataFrame:
+    """One text report per window (and value of the columns ``by``) from ranked hot-URL rows."""
     line = F.format_string(URL_REPORT_LINE, "rnk", "url", "view_count")
-    return window_reports(ranked, line, URL_REPORT_HEADER, URL_REPORT_FOOTER)
+    return window_reports(ranked, line, URL_REPORT_HEADER, URL_REPORT_FOOTER, by=by)
+
+
+def file_hot_urls(spark: SparkSession, path: str, n: int = TOP_N, on_error: str = "fail",
+                  show: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Hot URLs under the lateness rule from the web log text files under ``path``, of any size.
+
+    Lines arrive in the order of file name and position. A bad line stops the job, or is left out with
+    ``on_error="drop"``. ``show`` gets the finished rankings, for example to print their reports.
+    """
+    ranked = hot_urls_late(read_landed_lines(spark, path), n, order=("file_name", "line_no"), on_error=on_error)
+    if show is not None:
+        checkpoint_root(spark)
+        ranked = ranked.checkpoint()
+        show(ranked)
+    return ranked
+
+
+#: Prints the report of every window of ranked URLs.
+print_url_reports = report_printer(url_report)
+
+
+def revised_hot_urls(lines: DataFrame, n: int = TOP_N, size=URL_WINDOW_SIZE, slide=URL_WINDOW_SLIDE,
+                     delay=DELAY, lateness=LATENESS, num_blocks: int | None = None) -> DataFrame:
+    """``window_end_ms, revision, url, view_count, rnk``: the ranking of each window once its end is ``delay``
+    behind the newest line, and a new one whenever late lines have been added to it."""
+    delay_s = duration_seconds(delay)
+    panes = late_panes(with_seen_time(lines, num_blocks), ["url"], size, slide, delay_s + duration_seconds(lateness), delay_s)
+    return revised_top_n(panes, "url", size, slide, n).drop("tick")
 
 
 def hot_urls_report(lines: DataFrame, n: int = TOP_N) -> DataFrame:

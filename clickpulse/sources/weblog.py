@@ -11,6 +11,8 @@ is ignored and the clock time is read as UTC. A two-digit year means 20yy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ LOG_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}|[0-9]{2}):([0-9]{2}):([0-9]{2}):([
 REASON_SHORT = "fewer than 7 space-separated fields"
 REASON_TIME = "time is not a real dd/MM/yyyy:HH:mm:ss or dd/MM/yy:HH:mm:ss"
 
-REQUEST_COLUMNS = ["arrival_seq", "received_at", "ip", "event_time", "method", "url"]
+#: Columns that say where a line of the landed table stands in arrival order.
+POSITION = ("arrival_seq", "received_at")
+REQUEST_COLUMNS = [*POSITION, "ip", "event_time", "method", "url"]
 
 
 def log_time(text) -> "F.Column":
@@ -44,13 +48,15 @@ def log_time(text) -> "F.Column":
     return F.when(valid, stamp)
 
 
-def parse_access_log(lines: DataFrame) -> DataFrame:
+def parse_access_log(lines: DataFrame, position: Sequence[str] = POSITION) -> DataFrame:
     """All lines with their parsed fields and ``reason`` (null for a good line).
 
+    ``position`` names the columns that tell where a line stands; they are kept.
+
     The split of the line and then the parsed record are each computed once per
     row (see :func:`materialized`), however many filters and columns use them.
     """
-    split = lines.select("arrival_seq", "received_at", "value", materialized(
+    split = lines.select(*position, "value", materialized(
         split_fields(F.coalesce(F.col("value"), F.lit("")), " ", needed=7)).alias("_pieces"))
     pieces = F.col("_pieces")
     time_text = trim_edges(F.get(pieces, 3))
@@ -61,22 +67,22 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
         trim_edges(F.get(pieces, 5)).alias("method"),
         trim_edges(F.get(pieces, 6)).alias("url"),
     )
-    parsed = split.select("arrival_seq", "received_at", "value", materialized(record).alias("_r"))
+    parsed = split.select(*position, "value", materialized(record).alias("_r"))
     reason = (F.when(F.col("_r.n") < 7, F.lit(REASON_SHORT))
               .when(F.col("_r.event_time").isNull(), F.lit(REASON_TIME)))
-    return parsed.select("arrival_seq", "received_at", "value", "_r.ip", "_r.event_time",
+    return parsed.select(*position, "value", "_r.ip", "_r.event_time",
                          "_r.method", "_r.url", reason.alias("reason"))
 
 
-def ingest_web_log(lines: DataFrame, on_error: str = "fail") -> DataFrame:
-    """Typed requests ``arrival_seq, received_at, ip, event_time, method, url``.
+def ingest_web_log(lines: DataFrame, on_error: str = "fail", position: Sequence[str] = POSITION) -> DataFrame:
+    """Typed requests: the columns of ``position``, then ``ip, event_time, method, url``.
 
     ``on_error="fail"`` stops the job at the first bad line; ``"drop"`` leaves bad
     lines out (see :func:`web_log_rejects` for the quarantine).
     """
-    parsed = parse_access_log(lines)
-    describe = F.concat_ws(" ", F.col("arrival_seq").cast("string"), F.col("reason"))
-    return keep_good(parsed, F.col("reason"), describe, on_error).select(*REQUEST_COLUMNS)
+    parsed = parse_access_log(lines, position)
+    describe = F.concat_ws(" ", *(F.col(c).cast("string") for c in position), F.col("reason"))
+    return keep_good(parsed, F.col("reason"), describe, on_error).select(*position, "ip", "event_time", "method", "url")
 
 
 def web_log_rejects(lines: DataFrame) -> DataFrame:

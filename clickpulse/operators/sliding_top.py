@@ -1,6 +1,6 @@
 """Top-N of every sliding window from pane counts, without a row for each key and window.
 
-Pane counts are exchanged by key and block of time. A task then has all counts of its keys in a
+Pane counts are exchanged by block of time and group of keys. A task then has all counts of its keys in a
 block and turns them into a small matrix of keys by windows, a few keys at a time. It keeps
 only the best ``n`` of each window, and a last ranking merges what the tasks kept. A key whose
 count over the whole block cannot reach any window's best ``n`` is skipped.
@@ -23,6 +23,8 @@ from clickpulse.operators.windows import in_blocks, windows_per_row
 
 #: Cells of the matrix of keys by windows that a task fills at a time.
 MOST_CELLS = 1 << 20
+#: The keys of a block are dealt to so many tasks; each keeps ``n`` rows for every window.
+KEY_GROUPS = 8
 
 
 class BestOfBlock:
@@ -106,7 +108,8 @@ def sliding_top_n(panes: DataFrame, key: str, size, slide, n: int, lost_col: str
     Of equal counts the smaller key comes first.
     """
     k, key_type = windows_per_row(size, slide), panes.schema[key].dataType
-    dealt = in_blocks(panes, [key], k, lost_col).withColumnRenamed(key, "key")
+    group = F.pmod(F.xxhash64("key"), F.lit(KEY_GROUPS))
+    dealt = in_blocks(panes, [key], k, lost_col).withColumnRenamed(key, "key").repartition("block", group)
     schema = T.StructType([T.StructField("window", T.LongType()), T.StructField("key", key_type),
                            T.StructField("n", T.LongType())])
     kept = dealt.sortWithinPartitions("block", "key").mapInArrow(_best(k, n, to_arrow_type(key_type)), schema)

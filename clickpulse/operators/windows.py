@@ -36,11 +36,11 @@ def pane_counts(df: DataFrame, keys: Sequence[str], ts_col: str, slide,
 
 
 def in_blocks(panes: DataFrame, keys: Sequence[str], k: int, lost_col: str | None = None) -> DataFrame:
-    """``block, first, last, *keys, n``: pane counts dealt out by key and block of ``k`` windows.
+    """``block, first, last, *keys, n``: pane counts by block of ``k`` windows.
 
     A pane ``p`` lies in the ``k`` windows numbered ``p + 1`` to ``p + k``, so in one or two blocks;
     ``first`` and ``last`` are its windows' places in the block. The first ``lost_col`` windows are
-    skipped. A block bounds what a key has in one task, however often it occurs over time.
+    skipped. Exchanged by key and block, a key never has more than a block's panes in one task.
     """
     lost = F.col(lost_col) if lost_col else F.lit(0)
     reach = panes.select(*keys, "n", (F.col("pane") + lost + 1).alias("from"), (F.col("pane") + k).alias("to"))
@@ -48,7 +48,7 @@ def in_blocks(panes: DataFrame, keys: Sequence[str], k: int, lost_col: str | Non
     start = F.col("block") * k
     return cut.select("block", (F.greatest("from", start) - start).cast("int").alias("first"),
                       (F.least(F.col("to"), start + (k - 1)) - start).cast("int").alias("last"),
-                      *keys, "n").repartition("block", *keys)
+                      *keys, "n")
 
 
 def panes_to_windows(panes: DataFrame, keys: Sequence[str], size, slide,
@@ -61,7 +61,7 @@ def panes_to_windows(panes: DataFrame, keys: Sequence[str], size, slide,
     counts of a key in a block of time.
     """
     slide_s, k = duration_seconds(slide), windows_per_row(size, slide)
-    fanned = in_blocks(panes, keys, k, lost_col).select(
+    fanned = in_blocks(panes, keys, k, lost_col).repartition("block", *keys).select(
         "block", *keys, "n", F.explode(F.sequence("first", "last")).alias("at"))
     return fanned.groupBy("block", "at", *keys).agg(F.sum("n").alias(count_col)).select(
         ((F.col("block") * k + F.col("at")) * F.lit(slide_s * 1000)).alias("window_end_ms"), *keys, count_col)

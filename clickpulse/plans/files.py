@@ -102,7 +102,7 @@ def file_hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_page_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_page_views(_lines(spark, data_dir), _store(spark).writer("file-page-views"))
+    return file_page_views(_lines(spark, data_dir), _store(spark).writer())
 
 
 def file_unique_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def file_unique_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_funnel_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_funnel_counts(_lines(spark, data_dir), _store(spark).writer("file-funnel-counts"))
+    return file_funnel_counts(_lines(spark, data_dir), _store(spark).writer())
 
 
 def publish_behavior_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

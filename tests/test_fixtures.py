@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.bitmap import bitmap_offset
 from clickpulse.plans import files, items, kv, traffic, web
-from clickpulse.sinks.kv import upserted_namespace
 from clickpulse.sources.behavior import ingest_behavior_lines
 from clickpulse.sources.tables import ACCESS_LOG_LINES, BEHAVIOR_LINES, KV_STORE
 
@@ -95,9 +94,9 @@ def test_hourly_views_visitors_and_funnel(spark):
 
 def test_page_view_snapshot_overwrites_by_clock_label(spark):
     events = behavior_events(spark)
-    empty_log = spark.createDataFrame([], KV_STORE)
-    snap = upserted_namespace(empty_log, kv.page_view_writes(events), "pvCount1")
-    assert {r.field: r.value for r in snap.collect()} == {"01:00:00": "1", "02:00:00": "1"}
+    store = kv.store_of(spark, spark.createDataFrame([], KV_STORE))
+    kv.upsert_totals(store, events, "pvCount1")
+    assert {r.field: r.value for r in store.contents("pvCount1").collect()} == {"01:00:00": "1", "02:00:00": "1"}
 
 
 def test_kv_upsert_keeps_other_fields_and_honours_deletes(spark):
@@ -108,8 +107,10 @@ def test_kv_upsert_keeps_other_fields_and_honours_deletes(spark):
         ("other", "a", "9", 1, t),
     ], KV_STORE)
     writes = spark.createDataFrame([("a", "10"), ("d", "4")], "field string, value string")
-    out = {r.field: r.value for r in upserted_namespace(log, writes, "ns").collect()}
-    assert out == {"a": "10", "b": "5", "d": "4"}
+    store = kv.store_of(spark, log)
+    store.writer()("ns", writes, 0)
+    assert {r.field: r.value for r in store.contents("ns").collect()} == {"a": "10", "b": "5", "d": "4"}
+    assert [(r.namespace, r.value) for r in store.contents("other").collect()] == [("other", "9")]
 
 
 def test_url_lateness_rule(spark):

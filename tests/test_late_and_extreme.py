@@ -10,9 +10,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.plans import files, kv, traffic
+from clickpulse.plans import files, journeys, kv, lateness, traffic
 from clickpulse.sinks.kv import KeyValueLog
-from clickpulse.sources.tables import BEHAVIOR_LINES, USER_BEHAVIOR, read_table_stream
+from clickpulse.sources.tables import BEHAVIOR_LINES, KV_STORE, USER_BEHAVIOR, read_table, read_table_stream
 from clickpulse.streaming import jobs
 
 
@@ -54,12 +54,50 @@ def test_hours_are_written_as_they_close(spark, distinct_users):
     assert store.contents().count() == 3
 
 
-def test_an_older_day_does_not_replace_a_newer_one(spark):
-    store = KeyValueLog(spark, tempfile.mkdtemp(prefix="clickpulse-"))
-    day = lambda end, n: kv.page_view_fields(spark.createDataFrame([(end, n)], "window_end_ms bigint, pv bigint"))
-    store.writer("new")("pvCount1", day(86_400_000 + 3_600_000, 7), 0)
-    store.writer("old")("pvCount1", day(3_600_000, 5), 0)
-    assert [r.value for r in store.contents().collect()] == ["7"]
+def test_the_latest_day_of_a_write_wins(spark):
+    hours = spark.createDataFrame([(86_400_000 + 3_600_000, 7), (3_600_000, 5), (-82_800_000, 3)], "window_end_ms bigint, pv bigint")
+    assert [tuple(r) for r in kv.page_view_fields(hours).collect()] == [("01:00:00", 7)]
+
+
+def odd_times(spark) -> str:
+    """Made-up events around 1970, then one in nanoseconds and one at each end of 64-bit time."""
+    seconds = [-3700, -3650, -100, 1_772_000_000_000_000_000, 2**63 - 1, -2**63, 50]
+    rows = spark.createDataFrame(list(enumerate(seconds)), "arrival_seq bigint, ts_s bigint").select(
+        "arrival_seq", F.timestamp_seconds("arrival_seq").alias("received_at"), F.col("arrival_seq").alias("user_id"),
+        F.lit(1).cast("bigint").alias("item_id"), F.lit(1).alias("category_id"), F.lit("pv").alias("behavior"), "ts_s")
+    folder = tempfile.mkdtemp(prefix="clickpulse-")
+    rows.coalesce(1).write.parquet(f"{folder}/user_behavior.parquet")
+    no_contents = spark.createDataFrame([("uvCount", "0", "99", 10**15, None)], KV_STORE)
+    no_contents.write.parquet(f"{folder}/kv_store.parquet")
+    return folder
+
+
+def test_streams_survive_any_time(spark):
+    folder = odd_times(spark)
+    hours = {-3_600_000: 2, 0: 1}  # the last event is late for its hour: the clock is far ahead
+    assert {tuple(r) for r in jobs.stream_page_views_job(spark, folder).collect()} == set(hours.items())
+    assert {tuple(r) for r in jobs.stream_unique_visitors_job(spark, folder).collect()} == set(hours.items())
+    assert {tuple(r) for r in jobs.stream_live_unique_visitors_job(spark, folder).collect()} == {*hours.items(), (3_600_000, 1)}
+    assert {r.window_end_ms for r in jobs.stream_hot_items_job(spark, folder).collect()} == set(range(-3_600_000, 3_600_000, 300_000))
+    stored = {(r.namespace, r.field): r.value for r in jobs.stream_kv_store_job(spark, folder).collect()}
+    assert stored == {("uvCount", "-3600000"): "2", ("uvCount", "0"): "1", ("pvCount1", "23:00:00"): "2",
+                      ("pvCount1", "00:00:00"): "1", ("FunnelPlotCount", "pv"): "7"}
+
+
+def test_batch_jobs_survive_any_time(spark):
+    folder = odd_times(spark)
+    assert {(r.arrival_seq, r.lost_windows) for r in lateness.late_view_rows_job(spark, folder).collect()} == {(5, 12), (6, 12)}
+    assert journeys.user_sessions_job(spark, folder).count() == 7
+    assert journeys.next_items_job(spark, folder).count() == 0
+
+
+def test_corrections_add_late_views_once(spark):
+    folder = odd_times(spark)
+    assert {tuple(r) for r in jobs.kv_corrections_job(spark, folder).collect()} == {
+        ("uvCount", "3600000", None, "1"), ("pvCount1", "01:00:00", None, "1")}
+    store, events = kv.store_of(spark, read_table(spark, folder, "kv_store")), read_table(spark, folder, "user_behavior")
+    assert kv.corrections(store, events).count() == 7
+    assert kv.corrections(store, events).count() == 0
 
 
 def test_extreme_timestamps(spark):

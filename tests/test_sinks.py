@@ -16,18 +16,41 @@ from clickpulse.sources.tables import BEHAVIOR_LINES, read_table
 UTC = dt.timezone.utc
 
 
-def test_key_value_log_replay_changes_nothing(spark):
-    log = KeyValueLog(spark, os.path.join(tempfile.mkdtemp(prefix="kv-"), "log"))
-    assert log.contents().count() == 0
-    first = spark.createDataFrame([("pv", "5"), ("buy", "1")], "field string, value string")
-    log.write_batch("FunnelPlotCount", first, batch_id=0, run="a", version=10)
-    log.write_batch("FunnelPlotCount", first, batch_id=0, run="a", version=10)
-    assert log.read().count() == 2
-    second = spark.createDataFrame([("pv", "7")], "field string, value string")
-    log.write_batch("FunnelPlotCount", second, batch_id=1, run="a", version=11)
-    log.write_batch("FunnelPlotCount", second, batch_id=1, run="a", version=11)
-    contents = {r.field: r.value for r in log.contents("FunnelPlotCount").collect()}
-    assert contents == {"pv": "7", "buy": "1"}
+def rows(spark, **fields):
+    return spark.createDataFrame(list(fields.items()), "field string, value long")
+
+
+def held(store, namespace="n"):
+    return {r.field: r.value for r in store.contents(namespace).collect()}
+
+
+def test_the_later_write_wins_and_a_replay_changes_nothing(spark):
+    store = KeyValueLog(spark, os.path.join(tempfile.mkdtemp(prefix="kv-"), "log"))
+    assert store.contents().count() == 0
+    stream = store.writer("a stream/1")
+    stream("n", rows(spark, pv=5, buy=1), 0)
+    stream("n", rows(spark, pv=6), 1)
+    store.writer()("n", rows(spark, pv=9), 0)  # a file job that ran later
+    stream("n", rows(spark, pv=6), 1)  # the stream repeats its last batch after a failure
+    assert held(store) == {"pv": "9", "buy": "1"}
+    store.writer("a stream/1")("n", rows(spark, pv=7), 2)
+    assert held(store) == {"pv": "7", "buy": "1"}
+    store.writer()("n", rows(spark, pv=8), 0)
+    store.writer()("m", rows(spark, pv=1), 0)
+    assert held(store) == {"pv": "8", "buy": "1"}
+
+
+def test_snapshots_keep_the_contents(spark, monkeypatch):
+    monkeypatch.setattr("clickpulse.sinks.kv.MOST_WRITES", 3)
+    store = KeyValueLog(spark, tempfile.mkdtemp(prefix="kv-"))
+    write, expected = store.writer("s"), {}
+    for batch in range(9):
+        fields = {f"f{batch % 4}": None if batch == 5 else batch, f"g{batch}": 1}
+        write("n", rows(spark, **fields), batch)
+        write("n", rows(spark, **fields), batch)
+        expected |= fields
+        assert held(store) == {f: str(v) for f, v in expected.items() if v is not None}
+    assert len([w for w in store._writes() if w.run == "snapshot"]) == 2
 
 
 def test_file_jobs_upsert_into_the_log(spark, data_root):

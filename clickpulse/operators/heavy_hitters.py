@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.functions.time import duration_seconds, pane_of
-from clickpulse.operators.topn import top_n
-from clickpulse.operators.windows import panes_to_windows
+from clickpulse.operators.sliding_top import sliding_top_n
 
 DEFAULT_EPSILON = 0.01
 
@@ -62,6 +61,4 @@ def approx_top_n(df: DataFrame, key_col: str, ts_col: str, size, slide, n: int =
     rows = df.select(pane_of(ts_col, slide_s).alias("pane"), F.col(key_col).alias("key"))
     summaries = rows.mapInPandas(_summarise(n, epsilon), schema)
     panes = summaries.groupBy("pane", F.col("key").alias(key_col)).agg(F.sum("n").alias("n"))
-    windows = panes_to_windows(panes, [key_col], size, slide, count_col)
-    return top_n(windows, ["window_end_ms"], count_col, [key_col], n).select(
-        "window_end_ms", key_col, count_col, "rnk")
+    return sliding_top_n(panes, key_col, size, slide, n, count_col=count_col)

@@ -183,9 +183,10 @@ def hourly_requests(lines: DataFrame, size="1 hour") -> DataFrame:
 
 def approx_hourly_unique_ips(lines: DataFrame, size="1 hour", lg_k: int = SKETCH_LG_K) -> DataFrame:
     """``window_end_ms, ip_estimate`` from mergeable HyperLogLog sketches."""
+    address = F.concat(F.lit("="), "ip")  # sketches leave out empty text
     reqs = requests(lines)
     return reqs.groupBy(tumbling_end_ms("ts_s", duration_seconds(size)).alias("window_end_ms")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k)).cast("double").alias("ip_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(address, lg_k)).cast("double").alias("ip_estimate"))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

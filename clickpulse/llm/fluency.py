@@ -51,10 +51,11 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
            backoff: float = BACKOFF) -> DataFrame:
     """Columns (id, n_words, log_score): the words of each document and their mean log score.
 
-    Words are runs without ASCII white space, A-Z in lower case. Texts without words, null
-    ones included, have no row; rows that share an id are scored as one document.
+    Words are runs without ASCII white space, A-Z in lower case. Documents without words, null
+    ones included, have a null score; rows that share an id are scored as one document.
     """
-    pairs = word_pairs(pick(docs, id=id_col, text=text_col))
+    texts = pick(docs, id=id_col, text=text_col)
+    pairs = word_pairs(texts)
     pair_counts = pairs.groupBy("first", "second").agg(F.sum("n").alias("total"))
     word_counts = pairs.groupBy(F.col("second").alias("word")).agg(F.sum("n").alias("total"))
     everything = pairs.agg(F.sum("n")).first()[0] or 1
@@ -67,6 +68,11 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     base = F.when(F.col("word") == 0, F.lit(max(1, starts))).otherwise(F.col("total"))
     score = F.when(F.col("others").isNotNull(), F.log(F.col("others") / base)).otherwise(
         F.log(F.lit(backoff) * F.col("total") / everything))
-    return (open_words.join(word_counts, "word", "left").groupBy("id")
-            .agg(F.sum("n").cast("bigint").alias("n_words"),
-                 (F.sum(F.col("n") * score) / F.sum("n")).alias("log_score")))
+    scored = (open_words.join(word_counts, "word", "left").groupBy("id")
+              .agg(F.sum("n").cast("bigint").alias("n_words"),
+                   (F.sum(F.col("n") * score) / F.sum("n")).alias("log_score")))
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    silent = texts.where(~has_words).select("id", F.lit(0).cast("bigint").alias("n_words"),
+                                            F.lit(None).cast("double").alias("log_score"))
+    return scored.unionByName(silent).groupBy("id").agg(
+        F.sum("n_words").alias("n_words"), F.max("log_score").alias("log_score"))

@@ -10,8 +10,9 @@ Within a bucket candidates form a star, so a bucket of n documents yields n - 1
 pairs. Its centre is the document that shares the most buckets with others: of many edited
 copies that is the one closest to all. Candidates are confirmed on the full shingle sets.
 Buckets whose members are not yet connected get another centre, which meets all members of
-other components, confirmed or not. Once that no longer pays, every pair of a bucket that
-lies in different components is compared, so no link between candidates is missed.
+other components, confirmed or not. Once that no longer pays, the texts of a bucket that still
+lie in different components are compared in blocks, so no link between candidates is missed
+and no list of pairs is made.
 Texts with equal sets are one class from the start and take part once.
 """
 
@@ -33,10 +34,13 @@ SIGNATURE = "struct<n_shingles:bigint,class_hi:bigint,class_lo:bigint,bands:arra
 
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 _WORD_CACHE = 150_000
-#: Members and centres of a bucket that one task compares at a time.
+#: Members that one task compares with as many others at a time, and their shingles, on average.
 _BLOCK = 256
+_BLOCK_SHINGLES = 1 << 18
+#: Distinct shingles that are counted at a time.
+_COLUMNS = 4096
 #: All open pairs are compared at once when there are at most this many for each member.
-_FEW_PAIRS = 4
+_FEW_PAIRS = _BLOCK
 
 
 def ascii_lower(text: str) -> bytes:
@@ -160,45 +164,97 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
             .where(similar("left_text", "right_text")).select("a", "b"))
 
 
-def _open_buckets(members: DataFrame, links: DataFrame | None) -> DataFrame:
-    """The ``members`` of buckets that ``links`` do not connect yet.
+def _with_parts(members: DataFrame, links: DataFrame | None) -> DataFrame:
+    """``members`` with the component ``part`` that the ``links`` so far put each one in."""
+    if links is None:
+        return members.withColumn("part", F.col("id"))
+    return (members.join(components(links), "id", "left")
+            .withColumn("part", F.coalesce("component_id", "id")).drop("component_id"))
+
+
+def _unfinished(members: DataFrame, *group: str) -> DataFrame:
+    """The ``members`` of groups with several components.
 
-    Adds each one's component ``part``, whether it lies outside the bucket's largest component
-    (``minor``), and the bucket's numbers of members and of minor ones.
+    Adds whether each one lies outside its group's largest component (``minor``), and the
+    numbers and total set sizes of the group's members and of its minor ones.
     """
-    bucket = ["band", "key"]
-    if links is None:
-        members = members.withColumn("part", F.col("id"))
-    else:
-        members = (members.join(components(links), "id", "left")
-                   .withColumn("part", F.coalesce("component_id", "id")).drop("component_id"))
-    sizes = (members.groupBy(*bucket, "part").agg(F.count("*").alias("n")).groupBy(*bucket)
-             .agg(F.max_by("part", "n").alias("main"), F.max("n").alias("most"),
-                  F.sum("n").alias("n_members"), F.count("*").alias("parts")).where("parts > 1"))
+    sizes = (members.groupBy(*group, "part").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
+             .groupBy(*group).agg(
+                 F.max_by(F.struct("part", "n", "s"), F.struct("n", "part")).alias("main"),
+                 F.sum("n").alias("n_members"), F.sum("s").alias("s_members"), F.count("*").alias("parts"))
+             .where("parts > 1"))
     # Where nothing is connected no component is the largest.
-    return settled(members.join(sizes, bucket).select(
-        *members.columns, "n_members", F.expr("most = 1 or part != main").alias("minor"),
-        F.expr("if(most = 1, n_members, n_members - most)").alias("n_minor")))
-
+    alone = "main.n = 1"
+    return settled(members.join(sizes, [*group]).select(
+        *members.columns, "n_members", "s_members", F.expr(f"{alone} or part != main.part").alias("minor"),
+        F.expr(f"if({alone}, n_members, n_members - main.n)").alias("n_minor"),
+        F.expr(f"if({alone}, s_members, s_members - main.s)").alias("s_minor")))
+
+
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set of ``left`` shares with each set of ``right``."""
+    sets = left + right
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, code, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = uses[code] > 1
+    owner, code = owner[common], np.unique(code[common], return_inverse=True)[1]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    counts = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, int(code[-1]) + 1 if len(code) else 0, _COLUMNS):
+        low, high = np.searchsorted(code, (start, start + _COLUMNS))
+        has = np.zeros((len(sets), _COLUMNS), np.float32)
+        has[owner[low:high], code[low:high] - start] = 1
+        counts += (has[:len(left)] @ has[len(left):].T).astype(np.int64)
+    return counts
+
+
+def _links_within(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links that connect all ``members`` of a bucket that are similar enough.
+
+    Buckets with the same centre hold much the same documents and are compared as one group.
+    Its minor members meet all members in blocks of bounded size; a block's texts come to one
+    task, which returns no pairs but a star for each set of texts that it finds connected.
+    """
+    bucket = ["band", "key"]
+    centre = members.groupBy(*bucket).agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("centre"))
+    group = _unfinished(members.join(centre, bucket).select("centre", "id", "part", "n_shingles").distinct(), "centre")
 
-def _all_pairs(members: DataFrame) -> DataFrame:
-    """Every minor member with every member of its bucket, dealt out in blocks."""
-    def block(of: str):
-        return F.ceil(F.col(of) / _BLOCK)
+    def blocks(of: str):
+        return F.ceil(F.greatest(F.col(f"n_{of}") / _BLOCK, F.col(f"s_{of}") / _BLOCK_SHINGLES))
 
     def own(of: str):
-        return F.pmod(F.xxhash64("id"), block(of))
+        return F.pmod(F.xxhash64("id"), blocks(of))
 
     def each(of: str):
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), block(of) - 1))
-
-    bucket = ["band", "key"]
-    centres = members.where("minor").select(
-        *bucket, F.col("id").alias("a"), F.col("part").alias("a_part"),
-        F.col("n_shingles").alias("a_size"), own("n_minor").alias("row"), each("n_members").alias("column"))
-    others = members.select(*bucket, "id", "part", "n_shingles", own("n_members").alias("column"),
-                            each("n_minor").alias("row"))
-    return others.join(centres, [*bucket, "row", "column"])
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), blocks(of) - 1))
+
+    dealt = group.join(texts, "id")
+    places = ["centre", "row", "column"]
+    minor = dealt.where("minor").select(
+        "centre", own("minor").alias("row"), each("members").alias("column"), "id", "part", "text", F.lit(True).alias("minor"))
+    others = dealt.select(
+        "centre", each("minor").alias("row"), own("members").alias("column"), "id", "part", "text", F.lit(False).alias("minor"))
+
+    def connect(block: pa.Table) -> pa.Table:
+        ids, parts = block["id"].to_numpy(), block["part"].to_numpy()
+        minor = block["minor"].to_numpy()
+        a, b = np.flatnonzero(minor), np.flatnonzero(~minor)
+        sets = {i: shingle_set(text.as_py(), shingle_words) for i, text in enumerate(block["text"])}
+        size = np.array([len(sets[i]) for i in range(len(ids))], np.int64)
+        both = shared_counts([sets[i] for i in a], [sets[i] for i in b])
+        similar = ((100 * both >= percent * (size[a][:, None] + size[b] - both))
+                   & (parts[a][:, None] != parts[b]))
+        lowest, before = ids.copy(), None
+        while similar.any() and (before is None or (lowest != before).any()):
+            before = lowest.copy()
+            for x, y, linked in ((a, b, similar), (b, a, similar.T)):
+                reached = np.where(linked, lowest[y], np.iinfo(np.int64).max).min(axis=1)
+                lowest[x] = np.minimum(lowest[x], reached)
+        moved = lowest != ids
+        return pa.table({"a": pa.array(lowest[moved], pa.int64()), "b": pa.array(ids[moved], pa.int64())})
+
+    return settled(minor.unionByName(others).groupBy(*places).applyInArrow(connect, "a bigint, b bigint"))
 
 
 def _links(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -206,19 +262,18 @@ def _links(members: DataFrame, texts: DataFrame, shingle_words: int, percent: in
     bucket = ["band", "key"]
     links = tested = before = None
     while True:
-        members = _open_buckets(members, links)
+        members = _unfinished(_with_parts(members, links), *bucket)
         rows, pairs = members.agg(F.count("*"), F.sum(F.expr("if(minor, n_members, 0)"))).first()
         if not rows:
             return texts.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0) if links is None else links
-        last = pairs <= _FEW_PAIRS * rows or (before is not None and 2 * pairs > before)
+        if pairs <= _FEW_PAIRS * rows or (before is not None and 2 * pairs > before):
+            found = _links_within(members, texts, shingle_words, percent)
+            return found if links is None else links.unionByName(found)
         before = pairs
-        if last:
-            met = _all_pairs(members)
-        else:
-            centre = members.where("minor").groupBy(*bucket).agg(F.max_by(
-                F.struct(F.col("id").alias("a"), F.col("part").alias("a_part"), F.col("n_shingles").alias("a_size")),
-                F.struct("met", -F.col("id"))).alias("c")).select(*bucket, "c.*")
-            met = members.join(centre, bucket)
+        centre = members.where("minor").groupBy(*bucket).agg(F.max_by(
+            F.struct(F.col("id").alias("a"), F.col("part").alias("a_part"), F.col("n_shingles").alias("a_size")),
+            F.struct("met", -F.col("id"))).alias("c")).select(*bucket, "c.*")
+        met = members.join(centre, bucket)
         # Sets of too different sizes cannot be similar enough.
         found = (met.where("part != a_part").where(
             100 * F.least("n_shingles", "a_size") >= percent * F.greatest("n_shingles", "a_size"))
@@ -229,8 +284,6 @@ def _links(members: DataFrame, texts: DataFrame, shingle_words: int, percent: in
         found = settled(found)
         confirmed = settled(_confirmed(found.select("a", "b"), texts, shingle_words, percent))
         links = confirmed if links is None else links.unionByName(confirmed)
-        if last:
-            return links
         found = found.select("low", "high")
         tested = found if tested is None else tested.unionByName(found)
         # The centre has met everybody in its bucket; all others stay.

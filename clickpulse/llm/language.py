@@ -3,8 +3,12 @@
 A text is lower-cased and everything but letters becomes one blank symbol. Its subwords
 are the character pairs, triples and quadruples, hashed into a fixed number of buckets.
 The mean of the bucket embeddings goes through a linear softmax. Embeddings and softmax
-are trained together by stochastic gradient descent; a temperature and a rejection
-threshold are then set on sample rows that training did not see.
+are trained together by stochastic gradient descent.
+
+A softmax spreads all probability over the languages it knows, so a text in another one can
+get a high score. A prediction is therefore trusted only if the text's subwords are also as
+common as that language's texts have them. The temperature and the limits of both tests are
+set on sample rows that training did not see.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ UNKNOWN = "und"
 PREDICTION = "struct<lang:string,score:double,accepted:boolean>"
 
 _SLICE = 1 << 20
+#: What each bucket adds to its summed shares, so that none is impossible.
+_UNSEEN = 1e-3
 _MULTIPLIERS = (np.uint32(2654435761), np.uint32(2246822519), np.uint32(3266489917))
 _letters: np.ndarray | None = None
 
@@ -67,13 +73,20 @@ def _bucket_counts(text: str | None) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The trained classifier; ``weights`` holds each bucket's share of every class score."""
+    """The trained classifier; ``weights`` holds each bucket's share of every class score.
+
+    ``familiar`` has the logarithm of each bucket's share in every language, ``floors`` the
+    least mean of it that a language's texts have, and ``spreads`` its standard deviation.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
     threshold: float
+    familiar: np.ndarray
+    floors: np.ndarray
+    spreads: np.ndarray
 
     def probabilities(self, shares: np.ndarray) -> np.ndarray:
         return _softmax((shares @ self.weights + self.bias) / self.temperature)
@@ -82,14 +95,23 @@ class LanguageModel:
         """Language, its probability, and whether the prediction is trusted.
 
         A null text and a text without letters are ``und`` with score 0, not accepted.
+        The fewer subwords a text has, the less common they may be.
         """
         counts = _bucket_counts(text)
         total = counts.sum()
         if not total or not self.languages:
             return UNKNOWN, 0.0, False
-        chances = self.probabilities(counts / total)
+        shares = counts / total
+        chances = self.probabilities(shares)
         best = int(chances.argmax())
-        return self.languages[best], float(chances[best]), bool(chances[best] >= self.threshold)
+        floor = self.floors[best] - 3 * self.spreads[best] / np.sqrt(total)
+        trusted = chances[best] >= self.threshold and shares @ self.familiar[:, best] >= floor
+        return self.languages[best], float(chances[best]), bool(trusted)
+
+
+def _no_model() -> LanguageModel:
+    none = np.zeros((BUCKETS, 0))
+    return LanguageModel((), none, none[0], 1.0, 1.0, none, none[0], none[0])
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -102,9 +124,9 @@ def fit(shares: np.ndarray, labels: np.ndarray, languages: tuple[str, ...],
         false_rejections: float = 0.001) -> LanguageModel:
     """Train on rows of bucket shares (each sums to 1) with label numbers.
 
-    One row in five is held back; on these the temperature minimises the log loss and the
-    threshold rejects at most ``false_rejections`` of the rows that are predicted right,
-    and never a language that holds more than half of the probability.
+    One row in five is held back; on these the temperature minimises the log loss, and each
+    limit rejects at most ``false_rejections`` of the rows that are predicted right. The limit
+    on the probability is never above one half.
     """
     order = np.random.default_rng(seed).permutation(len(labels))
     shares, labels = shares[order], labels[order]
@@ -137,8 +159,15 @@ def fit(shares: np.ndarray, labels: np.ndarray, languages: tuple[str, ...],
     chances = _softmax(scores / temperature)
     right = chances.max(axis=1)[chances.argmax(axis=1) == truth] if len(truth) else np.ones(1)
     threshold = float(np.quantile(right, false_rejections)) if len(right) else 0.0
-    return LanguageModel(languages, weights, bias.astype(np.float64), temperature,
-                         min(0.5, threshold))
+    usual = np.array([shares[:cut][labels[:cut] == n].sum(axis=0) + _UNSEEN for n in range(len(languages))]).T
+    usual /= usual.sum(axis=0)
+    familiar = np.log(usual)
+    spreads = np.sqrt((usual * (familiar - (usual * familiar).sum(axis=0)) ** 2).sum(axis=0))
+    means = (held @ familiar)[np.arange(len(truth)), truth]
+    floors = np.array([np.quantile(means[truth == n], false_rejections) if (truth == n).any() else -np.inf
+                       for n in range(len(languages))])
+    return LanguageModel(languages, weights, bias.astype(np.float64), temperature, min(0.5, threshold),
+                         familiar, floors, spreads)
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -152,7 +181,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = pick(labelled, id=id_col, text=text_col, lang=lang_col).where("lang is not null")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 1.0)
+        return _no_model()
     rates = F.create_map(*(F.lit(x) for lang, n in sizes.items()
                            for x in (lang, min(1.0, per_language / n))))
 
@@ -169,7 +198,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     totals = counts.sum(axis=1) if len(sample) else np.zeros(0)
     used = totals > 0
     if not used.any():
-        return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 1.0)
+        return _no_model()
     return fit(counts[used] / totals[used, None], labels[used], languages)
 
 

@@ -39,7 +39,7 @@ _BLOCK = 256
 _BLOCK_SHINGLES = 1 << 18
 #: Distinct shingles that are counted at a time.
 _COLUMNS = 4096
-#: All open pairs are compared at once when there are at most this many for each member.
+#: After the first centres, open pairs are compared in blocks if there are at most this many for each member.
 _FEW_PAIRS = _BLOCK
 
 
@@ -266,7 +266,7 @@ def _links(members: DataFrame, texts: DataFrame, shingle_words: int, percent: in
         rows, pairs = members.agg(F.count("*"), F.sum(F.expr("if(minor, n_members, 0)"))).first()
         if not rows:
             return texts.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0) if links is None else links
-        if pairs <= _FEW_PAIRS * rows or (before is not None and 2 * pairs > before):
+        if before is not None and (pairs <= _FEW_PAIRS * rows or 2 * pairs > before):
             found = _links_within(members, texts, shingle_words, percent)
             return found if links is None else links.unionByName(found)
         before = pairs

@@ -56,6 +56,7 @@ SCHEMAS = {
     "behavior_lines": BEHAVIOR_LINES,
     "access_log_lines": ACCESS_LOG_LINES,
     "topic_records": TOPIC_RECORDS,
+    "shopper_events": USER_BEHAVIOR,
     "kv_store": KV_STORE,
 }
 

@@ -9,7 +9,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("user_behavior", "behavior_lines", "access_log_lines", "topic_records", "kv_store")
+TABLES = ("user_behavior", "behavior_lines", "access_log_lines", "topic_records", "kv_store",
+          "shopper_events")
 
 
 @pytest.fixture(scope="session")

@@ -1,28 +1,35 @@
 """Looking back along each key's own timeline without one task per key.
 
-A key's rows are windowed per day. The last row of each day goes into a small table, and the
-first row of a day finds its predecessor there, so a key with very many rows is spread over
-as many tasks as it has days.
+Rows are range-partitioned by key and time into blocks, and each key is windowed within its
+blocks. The last row of each key and block goes into a small table, where the key's first row in
+a later block finds its predecessor. A key with very many rows is so spread over many tasks,
+even if they all fall on one day.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.functions.time import pane_of
+from clickpulse.operators.ordered import arrival_blocks
+
+
+def timeline(df: DataFrame, key: str, order: Sequence[str], num_blocks: int | None = None) -> DataFrame:
+    """``df`` in numbered blocks (column ``_block``) for :func:`carried`; ``order`` ranks a key's rows."""
+    return arrival_blocks(df, [key, *order], num_blocks, "_block")
 
-DAY = 86_400
 
+def carried(blocked: DataFrame, key: str, order: Sequence[str], within: Column, last: Column, name: str) -> DataFrame:
+    """``blocked`` with column ``name``: ``within`` over the rows of the same key and block, or where
+    that is null the newest non-null ``last`` (an aggregate) of the key's earlier blocks.
 
-def carried(df: DataFrame, key: str, ts_col: str, order: list[str], within: Column, last: Column,
-            name: str) -> DataFrame:
-    """``df`` with column ``name``: ``within`` over the rows of the same key and day, or where
-    that is null the newest non-null ``last`` (an aggregate) of the key's earlier days."""
-    df = df.withColumn("_day", pane_of(ts_col, DAY))
-    days = df.groupBy(key, "_day").agg(last.alias("_last"))
-    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(key, "_day", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
-    here = df.withColumn("_here", within.over(Window.partitionBy(key, "_day").orderBy(*order)))
-    return (here.join(days, [key, "_day"]).withColumn(name, F.coalesce("_here", "_carried"))
-            .drop("_day", "_here", "_carried"))
+    Keys must not be null.
+    """
+    ends = blocked.groupBy(key, "_block").agg(last.alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(key, "_block", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    here = blocked.withColumn("_here", within.over(Window.partitionBy(key, "_block").orderBy(*order)))
+    return (here.join(ends, [key, "_block"]).withColumn(name, F.coalesce("_here", "_carried"))
+            .drop("_here", "_carried"))

@@ -1,6 +1,6 @@
 """Finding benchmark passages in documents with spaced-seed hashing.
 
-A seed looks at five words under a fixed mask and ignores the positions between them, so a
+A seed looks at a few words under a fixed mask and ignores the positions between them, so a
 replaced word breaks only some of the seeds over it. The benchmark's seeds are hashed into a
 sorted array. Documents are hashed with the same masks in the tasks that read them, and
 where hashes meet, document and benchmark item are laid side by side and compared word by
@@ -24,22 +24,26 @@ from pyspark.sql import types as T
 
 from clickpulse.llm.tables import pick
 
-#: Positions of the five words that each mask looks at.
+#: Positions of the words that each mask looks at.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 5, 7))
+#: Items shorter than a window need shorter masks: one of these three words always stays equal.
+SHORT_MASKS = ((0, 1, 2), (0, 1, 3))
 #: An overlap counts from this many words on, or from the whole of a shorter item.
 WINDOW = 13
-#: Items with fewer words are too short to tell a leak from chance and match nothing.
+#: Items with fewer words are too short to tell a leak from chance and match nothing. In scripts without
+#: spaces each character is a word.
 SHORTEST = 5
 PERCENT = 80
 #: Benchmark words in one block; bounds what is sent to the tasks.
 BLOCK_WORDS = 2_000_000
 
-_WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+#: A character from U+3000 to U+9FFF, or a run of other letters and digits, in UTF-8.
+_WORD = re.compile(rb"[\xe3-\xe9][\x80-\xbf]{2}|[0-9a-z\x80-\xe2\xea-\xff]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-cased runs of letters and digits; punctuation separates."""
+    """Lower-cased runs of letters and digits; punctuation separates, and so does each Chinese or Japanese character."""
     return _WORD.findall((text or "").lower().encode("utf-8", "surrogatepass"))
 
 
@@ -66,6 +70,7 @@ class PassageIndex:
     owners: np.ndarray
     starts: np.ndarray
     percent: int = PERCENT
+    masks: tuple[tuple[int, ...], ...] = MASKS
 
     @classmethod
     def build(cls, rows, percent: int = PERCENT) -> PassageIndex:
@@ -76,7 +81,7 @@ class PassageIndex:
             if len(words) < SHORTEST:
                 continue
             ids = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words], np.int64)
-            for mask in MASKS:
+            for mask in MASKS if len(words) >= WINDOW else SHORT_MASKS:
                 at, found = _seeds(ids, mask)
                 hashes.append(found)
                 starts.append(at)
@@ -86,8 +91,10 @@ class PassageIndex:
             return cls({}, [], np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int), percent)
         joined = np.concatenate(hashes)
         order = np.argsort(joined, kind="stable")
+        lengths = [len(ids) for _, ids in items]
+        masks = (MASKS if max(lengths) >= WINDOW else ()) + (SHORT_MASKS if min(lengths) < WINDOW else ())
         return cls(vocabulary, items, joined[order], np.concatenate(owners)[order],
-                   np.concatenate(starts)[order], percent)
+                   np.concatenate(starts)[order], percent, masks)
 
     def find(self, text: str | None) -> list[tuple[object, int, int, int]]:
         """(item id, first word in the text, words compared, words equal), best per item."""
@@ -97,7 +104,7 @@ class PassageIndex:
         get = self.vocabulary.get
         ids = np.fromiter((get(w, 0) for w in words), np.int64, len(words))
         lanes = set()
-        for mask in MASKS:
+        for mask in self.masks:
             at, found = _seeds(ids, mask)
             low = np.searchsorted(self.hashes, found, "left")
             high = np.searchsorted(self.hashes, found, "right")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.llm import linededup, pivots, prefixtree
+from clickpulse.llm import linededup, pivots, prefixtree, quality, tables
 
 #: Columns that operators use inside must not clash with those of the caller.
 EXTRA = ["id", "at", "key", "gone", "version", "n", "node", "path", "depth", "point", "stored", "cluster"]
@@ -140,3 +140,23 @@ def test_prefix_tree_of_nothing(spark):
     assert prefixtree.prefix_tree(none).nodes.count() == 0
     only = prefixtree.prefix_tree(none, spark.createDataFrame([(4,)], "conv_id bigint")).nodes.collect()
     assert [(r.conv_id, r.depth, r.n_convs, r.n_children, r.n_leaves, r.saved_bytes) for r in only] == [(4, 0, 1, 0, 1, 0)]
+
+
+def test_membership_is_exact_when_the_bitmap_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BITMAP_BITS", 1 << 15)
+    rows = spark.range(30000)
+    passes = tables.exact_member_test(rows.where("id % 3 = 0"), rows.where("id % 3 != 0"))
+    assert rows.where(passes(F.col("id")) != (F.col("id") % 3 == 0)).isEmpty()
+
+
+def test_quality_model_counts_every_clean_document(spark, monkeypatch):
+    docs = spark.range(120000).selectExpr("id as doc_id", "'abcd' as text", "'x' as lang")
+    count, totals = quality.ngram_counts, []
+
+    def counted(used):
+        totals.append(count(used).agg(F.sum("n")).first()[0])
+        return count(used)
+
+    monkeypatch.setattr(quality, "ngram_counts", counted)
+    quality.train(docs, clean=docs.where("doc_id % 2 = 0"))
+    assert totals == [60000]

@@ -5,13 +5,16 @@ union of ``size / slide`` consecutive panes of ``slide`` seconds. Rows are
 counted once per (pane, key) with map-side partial aggregation, so hot keys
 collapse inside each map task. The pane counts are then exchanged by key and block of
 time, at most two rows for each, and only in that task added to the windows that contain
-the pane (12 for an hour by five minutes, 120 for ten minutes by five seconds).
+the pane (12 for an hour by five minutes, 120 for ten minutes by five seconds). A key's windows in a
+block are one array there, so a task holds pane counts, never a row for each key and window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +54,32 @@ def in_blocks(panes: DataFrame, keys: Sequence[str], k: int, lost_col: str | Non
                       *keys, "n")
 
 
+def _window_totals(k: int):
+    """The counts of a block's ``k`` windows from lists of first window, last window and count."""
+
+    @F.arrow_udf("array<bigint>")
+    def totals(first: pa.Array, last: pa.Array, n: pa.Array) -> pa.Array:
+        at = np.repeat(np.arange(len(n)) * (k + 1), n.value_lengths().to_numpy(zero_copy_only=False))
+        steps = np.zeros(len(n) * (k + 1), np.int64)
+        np.add.at(steps, at + first.flatten().to_numpy(), n.flatten().to_numpy())
+        np.subtract.at(steps, at + last.flatten().to_numpy() + 1, n.flatten().to_numpy())
+        counts = steps.reshape(-1, k + 1).cumsum(axis=1)[:, :-1]
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * k, pa.int32()), pa.array(counts.ravel()))
+
+    return totals("first", "last", "n")
+
+
+def block_counts(panes: DataFrame, keys: Sequence[str], k: int, lost_col: str | None = None,
+                 together: Sequence[str] | None = None) -> DataFrame:
+    """``block, *keys, counts``: each key's counts in all ``k`` windows of a block, as one array.
+
+    Rows of a block that agree in the keys ``together`` (all, if not given) end up in one task.
+    """
+    dealt = in_blocks(panes, keys, k, lost_col).repartition("block", *(keys if together is None else together))
+    lists = dealt.groupBy("block", *keys).agg(*(F.collect_list(c).alias(c) for c in ("first", "last", "n")))
+    return lists.select("block", *keys, _window_totals(k).alias("counts"))
+
+
 def panes_to_windows(panes: DataFrame, keys: Sequence[str], size, slide,
                      count_col: str = "view_count", lost_col: str | None = None) -> DataFrame:
     """Sum pane counts into every sliding window containing the pane.
@@ -61,9 +90,8 @@ def panes_to_windows(panes: DataFrame, keys: Sequence[str], size, slide,
     counts of a key in a block of time.
     """
     slide_s, k = duration_seconds(slide), windows_per_row(size, slide)
-    fanned = in_blocks(panes, keys, k, lost_col).repartition("block", *keys).select(
-        "block", *keys, "n", F.explode(F.sequence("first", "last")).alias("at"))
-    return fanned.groupBy("block", "at", *keys).agg(F.sum("n").alias(count_col)).select(
+    windows = block_counts(panes, keys, k, lost_col).select("block", *keys, F.posexplode("counts").alias("at", count_col))
+    return windows.where(F.col(count_col) > 0).select(
         ((F.col("block") * k + F.col("at")) * F.lit(slide_s * 1000)).alias("window_end_ms"), *keys, count_col)
 
 

@@ -28,19 +28,25 @@ from clickpulse.functions.time import duration_seconds, pane_of
 from clickpulse.operators.sliding_top import sliding_top_n
 
 DEFAULT_EPSILON = 0.01
+#: Counts of batches that a task lets wait, at least, before it adds them up.
+MERGED_ROWS = 1 << 18
+
+
+def _added_up(parts: list[pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat(parts).groupby(["pane", "key"], sort=False, dropna=False, as_index=False)["n"].sum()
 
 
 def _summarise(n: int, epsilon: float):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
+        parts, waiting = [], 0
         for batch in batches:
-            part = batch.groupby(["pane", "key"], sort=False, dropna=False).size()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None or counts.empty:
+            parts.append(batch.groupby(["pane", "key"], sort=False, dropna=False).size().rename("n").reset_index())
+            waiting += len(parts[-1])
+            if waiting > max(len(parts[0]), MERGED_ROWS):  # so that a row is merged a few times, not once per batch
+                parts, waiting = [_added_up(parts)], 0
+        if not parts:
             return
-        table = counts.rename("n").reset_index()
-        table["n"] = table["n"].astype("int64")
-        table = table.sort_values(["pane", "n", "key"], ascending=[True, False, True])
+        table = _added_up(parts).sort_values(["pane", "n", "key"], ascending=[True, False, True])
         totals = table.groupby("pane")["n"].transform("sum")
         local_rank = table.groupby("pane").cumcount() + 1
         keep = (local_rank <= n) | (table["n"] > epsilon * totals)

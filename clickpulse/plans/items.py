@@ -14,8 +14,9 @@ from clickpulse.functions.behavior import is_view
 from clickpulse.operators.dedupe import one_per_record
 from clickpulse.operators.heavy_hitters import DEFAULT_EPSILON, approx_top_n
 from clickpulse.operators.reports import window_reports
+from clickpulse.operators.sliding_top import sliding_top_n
 from clickpulse.operators.topn import top_n, top_n_overall
-from clickpulse.operators.windows import sliding_counts
+from clickpulse.operators.windows import pane_counts, sliding_counts
 from clickpulse.sinks.console import report_printer
 from clickpulse.sources.tables import read_table
 
@@ -55,12 +56,11 @@ def hot_items(events: DataFrame, n: int = TOP_N, size=WINDOW_SIZE,
               slide=WINDOW_SLIDE, dedupe: bool = True) -> DataFrame:
     """The ``n`` most viewed items per sliding window, ties to the smaller item id.
 
-    One scan: views are counted per pane and only these counts are fanned out.
+    One scan: views are counted per pane and only these counts are exchanged.
     """
     views = distinct_views(events, "item_id", "ts_s", dedupe=dedupe).where(
         F.col("item_id").isNotNull())
-    counts = sliding_counts(views, ["item_id"], "ts_s", size, slide)
-    return top_n(counts, ["window_end_ms"], "view_count", ["item_id"], n)
+    return sliding_top_n(pane_counts(views, ["item_id"], "ts_s", slide), "item_id", size, slide, n)
 
 
 def item_report(ranked: DataFrame) -> DataFrame:

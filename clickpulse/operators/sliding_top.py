@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from clickpulse.functions.time import duration_seconds
 from clickpulse.operators.topn import top_n
-from clickpulse.operators.windows import in_blocks, windows_per_row
+from clickpulse.operators.windows import block_counts, in_blocks, windows_per_row
 
 #: Cells of the matrix of keys by windows that a task fills at a time.
 MOST_CELLS = 1 << 20
@@ -116,3 +117,62 @@ def sliding_top_n(panes: DataFrame, key: str, size, slide, n: int, lost_col: str
     counts = kept.select((F.col("window") * (duration_seconds(slide) * 1000)).alias("window_end_ms"),
                          F.col("key").alias(key), F.col("n").alias(count_col))
     return top_n(counts, ["window_end_ms"], count_col, [key], n)
+
+
+def _ranked(k: int, n: int):
+    """Ranks rows (block, group, key, counts) in ascending order, a batch at a time.
+
+    Of a group that goes on in the next batch only the counts that are still among the best are held back.
+    """
+    def rank(rows: pa.Table, more: bool) -> tuple[pa.RecordBatch, pa.Table]:
+        counts = rows["counts"].combine_chunks().flatten().to_numpy().reshape(-1, k).copy()
+        begins = np.ones(len(rows), bool)
+        begins[1:] = np.logical_or(*(pc.not_equal(c[1:], c[:-1]).to_numpy() for c in (rows["block"], rows["group"])))
+        group = begins.cumsum()
+        row, window = np.nonzero(counts)
+        order = np.lexsort((row, -counts[row, window], window, group[row]))
+        row, window = row[order], window[order]
+        place = group[row] * k + window
+        rnk = np.arange(len(row)) - np.searchsorted(place, place) + 1
+        best = rnk <= n
+        row, window, rnk = row[best], window[best], rnk[best]
+        done = group[row] < group[-1] if more else np.ones(len(row), bool)
+        kept = np.zeros_like(counts)
+        kept[row[~done], window[~done]] = counts[row[~done], window[~done]]
+        held = np.unique(row[~done])
+        waiting = rows.take(held).drop(["counts"]).append_column("counts", pa.ListArray.from_arrays(
+            pa.array(np.arange(len(held) + 1) * k, pa.int32()), pa.array(kept[held].ravel())))
+        row, window = row[done], window[done]
+        found = rows.take(row)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found["block"].to_numpy() * k + window), found["group"].combine_chunks(), found["key"].combine_chunks(),
+             pa.array(counts[row, window]), pa.array(rnk[done].astype(np.int32))], ["window", "group", "key", "n", "rnk"]), waiting
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            if len(batch):
+                rows = pa.table({c: batch[c] for c in ("block", "group", "key", "counts")})
+                found, waiting = rank(rows if waiting is None else pa.concat_tables([waiting.cast(rows.schema), rows]), True)
+                yield found
+        if waiting is not None:
+            yield rank(waiting, False)[0]
+
+    return run
+
+
+def sliding_top_n_by(panes: DataFrame, group: str, key: str, size, slide, n: int, count_col: str = "view_count") -> DataFrame:
+    """``window_end_ms, <group>, <key>, <count_col>, rnk``: the ``n`` largest counts of each group in every window.
+
+    ``panes`` holds ``pane, <group>, <key>, n`` without null groups or keys. Of equal counts the smaller key
+    comes first. A task has all keys of a group in a block of time, and ranks them in one pass.
+    """
+    k, types = windows_per_row(size, slide), panes.schema
+    counts = block_counts(panes, [group, key], k, together=[group]).select(
+        "block", F.col(group).alias("group"), F.col(key).alias("key"), "counts")
+    schema = T.StructType([T.StructField("window", T.LongType()), T.StructField("group", types[group].dataType),
+                           T.StructField("key", types[key].dataType), T.StructField("n", T.LongType()),
+                           T.StructField("rnk", T.IntegerType())])
+    return counts.sortWithinPartitions("block", "group", "key").mapInArrow(_ranked(k, n), schema).select(
+        (F.col("window") * (duration_seconds(slide) * 1000)).alias("window_end_ms"), F.col("group").alias(group),
+        F.col("key").alias(key), F.col("n").alias(count_col), "rnk")

@@ -14,7 +14,7 @@ from clickpulse.functions.behavior import is_view
 from clickpulse.operators.dedupe import one_per_record
 from clickpulse.operators.heavy_hitters import DEFAULT_EPSILON, approx_top_n
 from clickpulse.operators.reports import window_reports
-from clickpulse.operators.sliding_top import sliding_top_n
+from clickpulse.operators.sliding_top import sliding_top_n, sliding_top_n_by
 from clickpulse.operators.topn import top_n, top_n_overall
 from clickpulse.operators.windows import pane_counts, sliding_counts
 from clickpulse.sinks.console import report_printer
@@ -92,9 +92,8 @@ def hot_items_by_category(events: DataFrame, n: int = TOP_N, size=WINDOW_SIZE,
     """The ``n`` most viewed items within each category per sliding window."""
     views = distinct_views(events, "category_id", "item_id", "ts_s").where(
         F.col("item_id").isNotNull() & F.col("category_id").isNotNull())
-    counts = sliding_counts(views, ["category_id", "item_id"], "ts_s", size, slide)
-    ranked = top_n(counts, ["window_end_ms", "category_id"], "view_count", ["item_id"], n)
-    return ranked.select("window_end_ms", "category_id", "item_id", "view_count", "rnk")
+    panes = pane_counts(views, ["category_id", "item_id"], "ts_s", slide)
+    return sliding_top_n_by(panes, "category_id", "item_id", size, slide, n)
 
 
 def top_items_overall(events: DataFrame, n: int = TOP_N) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pandas as pd
+
+from clickpulse.operators import heavy_hitters
 from clickpulse.operators.sliding_top import sliding_top_n_by
 from clickpulse.operators.windows import pane_counts, sliding_counts
 
@@ -35,3 +38,13 @@ def test_best_of_each_group_over_several_batches(spark):
     finally:
         spark.conf.set(setting, before)
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_summaries_add_batches_up_a_few_times_only(monkeypatch):
+    calls, added_up = [], heavy_hitters._added_up
+    monkeypatch.setattr(heavy_hitters, "MERGED_ROWS", 1000)
+    monkeypatch.setattr(heavy_hitters, "_added_up", lambda parts: calls.append(1) or added_up(parts))
+    batches = [pd.DataFrame({"pane": 0, "key": range(i * 100, i * 100 + 101)}) for i in range(200)]
+    table = pd.concat(heavy_hitters._summarise(5, 0.01)(iter(batches)))
+    assert table["key"].tolist() == [100, 200, 300, 400, 500] and set(table["n"]) == {2}
+    assert len(calls) < 12

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.llm import linededup, pivots, prefixtree, quality, tables
+from clickpulse.llm import language, linededup, pivots, prefixtree, quality, tables
 
 #: Columns that operators use inside must not clash with those of the caller.
 EXTRA = ["id", "at", "key", "gone", "version", "n", "node", "path", "depth", "point", "stored", "cluster"]
@@ -160,3 +160,12 @@ def test_quality_model_counts_every_clean_document(spark, monkeypatch):
     monkeypatch.setattr(quality, "ngram_counts", counted)
     quality.train(docs, clean=docs.where("doc_id % 2 = 0"))
     assert totals == [60000]
+
+
+def test_language_model_learns_from_every_labelled_row(spark):
+    rows = spark.range(6000).selectExpr("id", "concat('ab', id) as text", "if(id % 1000 = 0, 'rare', 'common') as lang")
+    groups = language.dealt(rows, {"rare": 6, "common": 5994}, 1000)
+    assert groups.select("id").distinct().count() == 6000
+    found = {(r.lang, r.group): r.n for r in groups.groupBy("lang", "group").agg(F.count("*").alias("n")).collect()}
+    assert len(found) == 12 and all(n == 6 for (lang, _), n in found.items() if lang == "rare")
+    assert max(found.values()) < 1200

@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.plans.recommend import recommend_items
+from clickpulse.operators.topn import top_n
+from clickpulse.plans.recommend import neighbour_scores, recommend_items
 from clickpulse.sources.tables import USER_BEHAVIOR, read_table, read_table_stream
 from clickpulse.streaming import reminders
 from tests.compare import assert_matches_sql
@@ -112,3 +113,15 @@ def test_reminders_for_any_cut_and_after_a_stop(spark, chunks):
     found = [r.arrival_seq for r in reminders.finish(spark, query, engine).collect()]
     assert len(found) == len(set(found))
     assert set(found) == _by_the_record(sorted(rows, key=lambda r: (r[1], r[0])))
+
+
+def test_scores_are_added_up_without_exchanging_them(spark, capsys):
+    known = spark.createDataFrame([(1, 10), (1, 11), (2, 11)], "user_id long, item_id long")
+    weights = [(10, 11, 0.5), (10, 12, 0.5), (11, 10, 0.25), (11, 12, 0.75), (12, 10, 0.5), (12, 11, 0.5)]
+    neighbours = spark.createDataFrame(weights, "item_id long, other_id long, weight double")
+    for shared_rows in (0, 100):
+        scores = neighbour_scores(known, neighbours, shared_rows)
+        assert {tuple(r) for r in scores.collect()} == {(1, 12, 1.25), (2, 10, 0.25), (2, 12, 0.75)}
+    top_n(scores, ["user_id"], "score", ["item_id"]).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange" not in plan[:plan.index("BroadcastHashJoin")]
